@@ -283,3 +283,48 @@ def build_star(src, rows_per_split: int = ROWS_PER_SPLIT) -> Star:
                 actors=dim_actors(src.actors), roles=roles, ratings=dim_ratings(ratings_now),
                 genres=dim_genres(src.movies_genres), countries=dim_countries(details_now),
                 fact_table=fact)
+
+
+def movie_crosswalk_relaxed(films: DataFrame, details_now: DataFrame,
+                            crosswalk: DataFrame) -> DataFrame:
+    """Film-title pairs matching on a loose name key with publication years at most one apart.
+
+    The key ignores accents, punctuation, spacing and case (:func:`match_key`). Each
+    title is offered under its year and the two neighbouring years, so the year
+    tolerance stays an equi-join instead of a range join. ``exact`` marks pairs the
+    strict crosswalk also has.
+    """
+    from starmart.functions.text import match_key
+
+    f = (films.select("movie_id", match_key("name").alias("_key"), F.col("year").alias("_fy"))
+         .where(F.col("_key").isNotNull() & F.col("_fy").isNotNull()))
+    t = (published_year(details_now)
+         .select("title_id", match_key("original_title").alias("_key"),
+                 F.col("published_year").alias("_ty"))
+         .where(F.col("_key").isNotNull() & F.col("_ty").isNotNull())
+         .withColumn("_fy", F.explode(F.array(F.col("_ty") - 1, F.col("_ty"), F.col("_ty") + 1))))
+    pairs = f.join(t, ["_key", "_fy"]).select(
+        "movie_id", "title_id", F.abs(F.col("_fy") - F.col("_ty")).cast("int").alias("year_gap"))
+    strict = (crosswalk.where(F.col("title_id").isNotNull())
+              .select("movie_id", "title_id", F.lit(True).alias("exact")))
+    return (pairs.join(strict, ["movie_id", "title_id"], "left")
+            .select("movie_id", "title_id", F.coalesce("exact", F.lit(False)).alias("exact"),
+                    "year_gap"))
+
+
+def append_new_films(table: str, inputs: FactInputs,
+                     rows_per_split: int = ROWS_PER_SPLIT) -> DataFrame:
+    """Add the fact rows of films not yet in the stored fact ``table``; return the table.
+
+    Films already present are skipped, so adding the same batch twice adds nothing,
+    and the stored rows are never rewritten. Surrogate ids are hashes of natural
+    keys, so the new rows carry the ids a full rebuild would give them.
+    """
+    spark = inputs.films.sparkSession
+    stored = spark.table(table)
+    present = stored.select("movie_id").distinct()
+    new_films = inputs.films.select("movie_id").join(present, "movie_id", "left_anti")
+    rows = fact_table(FactInputs(**{**inputs.__dict__, "films": new_films}), rows_per_split)
+    rows.select(*stored.columns).write.insertInto(table)
+    spark.catalog.refreshTable(table)
+    return spark.table(table).select(*FACT_KEYS)
