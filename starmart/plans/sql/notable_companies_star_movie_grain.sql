@@ -1,14 +1,3 @@
-dim_movies_rows AS (
-  SELECT f.movie_id, f.rank,
-    rtrim(CASE WHEN strpos(c1, '- (') > 0 THEN substr(c1, 1, strpos(c1, '- (') - 1) ELSE c1 END)
-      AS production_company
-  FROM films f
-  JOIN crosswalk c ON c.movie_id = f.movie_id
-  LEFT JOIN (SELECT *, CASE WHEN strpos(production_company, ' [') > 0
-                            THEN substr(production_company, 1, strpos(production_company, ' [') - 1)
-                            ELSE production_company END AS c1
-             FROM details_now) d ON d.title_id = c.title_id
-),
 threshold AS (
   SELECT avg(r.total_votes) AS t FROM (SELECT DISTINCT movie_id, genre, rating_key FROM fact WHERE rating_key IS NOT NULL AND genre IS NOT NULL) f JOIN ratings_now r ON r.title_id = f.rating_key
 ),
