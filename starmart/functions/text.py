@@ -7,6 +7,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 
@@ -70,7 +71,7 @@ def full_name(last: str | Column, first: str | Column) -> Column:
     return F.concat(_col(last), F.lit(", "), _col(first))
 
 
-@pandas_udf("string")
+@pandas_udf(T.StringType())
 def _nfkd_without_marks(s: pd.Series) -> pd.Series:
     # Spark has no Unicode normalization function; this Arrow-batched helper
     # decomposes each text (NFKD) and drops the combining marks.
