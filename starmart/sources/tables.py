@@ -21,21 +21,23 @@ from pyspark.sql import types as T
 from starmart.schemas import SOURCE_SCHEMAS
 
 # CSV options that make a write/read round trip lossless: quotes are doubled rather
-# than backslash-escaped, surrounding spaces are kept, NULL is an unquoted empty
-# field and the empty string a quoted one, and timestamps keep microseconds.
+# than backslash-escaped, surrounding spaces are kept and timestamps keep microseconds.
+# NULL is written as an unquoted empty field and the empty string as a quoted one ("").
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
-    "emptyValue": '""',
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "dateFormat": "yyyy-MM-dd",
-    "mode": "FAILFAST",
 }
+CSV_WRITE_OPTIONS = {**CSV_OPTIONS, "nullValue": ""}
+# On read, the parser reports an unquoted empty field as ``nullValue`` and a quoted
+# one as the empty string; a marker that cannot occur in data keeps the two apart.
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0000null\u0000", "emptyValue": "",
+                    "mode": "FAILFAST"}
 
 
 def read_source(spark: SparkSession, source_dir: str, name: str,
@@ -71,7 +73,7 @@ def load_sources(spark: SparkSession, source_dir: str) -> Sources:
 def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None,
              multi_line: bool = False) -> DataFrame:
     """Read a headed CSV folder. Without a schema, types are inferred (slow; avoid)."""
-    reader = spark.read.options(**CSV_OPTIONS)
+    reader = spark.read.options(**CSV_READ_OPTIONS)
     if multi_line:
         # multiLine lets quoted values span lines but stops Spark splitting files.
         reader = reader.option("multiLine", "true")
@@ -82,7 +84,7 @@ def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None,
 
 def csv_sink(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write a headed CSV folder, one file per task, with no index column."""
-    df.write.mode(mode).options(**CSV_OPTIONS).csv(path)
+    df.write.mode(mode).options(**CSV_WRITE_OPTIONS).csv(path)
 
 
 def table_scan(spark: SparkSession, name: str) -> DataFrame:
