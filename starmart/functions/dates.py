@@ -64,6 +64,43 @@ def decade_label(year: str | Column) -> Column:
     return F.concat((F.floor(y / 10) * 10).cast("string"), F.lit("s"))
 
 
+def add_normalized_date(df, col: str = "date_published", text_out: str | None = None,
+                        parsed_out: str | None = None, min_year: int = MIN_YEAR,
+                        keep_day: bool = False):
+    """Add the normalized date text (``text_out``) and/or the parsed date (``parsed_out``).
+
+    Intermediate parts are staged as their own columns and dropped at the end, so the
+    split and the text are computed once per row instead of once per use.
+    """
+    parts, first, text, trimmed = "_date_parts", "_date_first", "_date_text", "_date_trim"
+    number = r"^\s*\+?([0-9]+)\s*$"
+    out = df.withColumn(parts, F.split(F.col(col), "[-/]", -1))
+    out = out.withColumn(first, F.when(F.get(parts, 0).rlike(number),
+                                       F.regexp_extract(F.get(parts, 0), number, 1)))
+    year_first = _at_least(F.col(first), min_year)
+    one = F.lit("01")
+    day_if_year_first = F.coalesce(F.get(parts, 2), one) if keep_day else one
+    out = out.withColumn(text, F.when(
+        F.col(first).isNotNull(),
+        F.when(year_first, F.concat(F.get(parts, 0), F.lit("-"), F.coalesce(F.get(parts, 1), one),
+                                    F.lit("-"), day_if_year_first))
+        .otherwise(F.concat(F.coalesce(F.get(parts, 2), one), F.lit("-"),
+                            F.coalesce(F.get(parts, 1), one), F.lit("-"), F.get(parts, 0)))))
+    drop = [parts, first]
+    if parsed_out:
+        out = out.withColumn(trimmed, F.trim(F.col(text)))
+        pattern = r"^([0-9]{1,4})-([0-9]{1,2})-([0-9]{1,2})$"
+        y, m, d = (F.regexp_extract(trimmed, pattern, i) for i in (1, 2, 3))
+        padded = F.concat(F.lpad(y, 4, "0"), F.lit("-"), F.lpad(m, 2, "0"), F.lit("-"), F.lpad(d, 2, "0"))
+        out = out.withColumn(parsed_out, F.when(F.col(trimmed).rlike(pattern),
+                                                F.try_to_date(padded, "yyyy-MM-dd")))
+        drop.append(trimmed)
+    if text_out:
+        out = out.withColumn(text_out, F.col(text))
+    drop.append(text)
+    return out.drop(*[c for c in drop if c not in (text_out, parsed_out)])
+
+
 def utc_day(ts: str | Column) -> Column:
     """The UTC calendar day of a timestamp, whatever the session time zone."""
     micros = F.unix_micros(_col(ts))

@@ -15,10 +15,15 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _drop_last_token(c: Column) -> Column:
-    """Text before the last space, trailing spaces removed; "" when there is no space."""
-    return F.when(F.instr(c, " ") == 0, F.lit("")).otherwise(
-        F.rtrim(F.regexp_extract(c, r"(?s)^(.*) [^ ]*$", 1)))
+# Name-cleaning patterns. Each references its input once, so chained cleaning steps
+# stay linear in size after Catalyst inlines them.
+# A name containing "(" and ending in ")": keep the text before the last space
+# (trailing spaces removed), or nothing when there is no space.
+_PAREN_SUFFIX = r"(?s)^(?=.*\(.*\)\z)(?:(.*?) +[^ ]*|[^ ]*)\z"
+# A name ending in ", The" (any case): keep the text before the last space.
+_TRAILING_THE = r"(?is)^(?=.*, the\z)(.*?) +[^ ]*\z"
+# A name ending in a comma: "The " plus the name without that comma.
+_TRAILING_COMMA = r"(?s)^(.*),\z"
 
 
 def strip_suffix(c: str | Column) -> Column:
@@ -28,8 +33,7 @@ def strip_suffix(c: str | Column) -> Column:
     last space-delimited token goes, so ``Harbor (Part Two)`` becomes ``Harbor (Part``
     and a name without a space becomes "".
     """
-    c = _col(c)
-    return F.when(c.like("%(%)"), _drop_last_token(c)).otherwise(c)
+    return F.regexp_replace(_col(c), _PAREN_SUFFIX, "$1")
 
 
 def move_article(c: str | Column) -> Column:
@@ -38,10 +42,8 @@ def move_article(c: str | Column) -> Column:
     ``Harbor, The`` first loses its last token (giving ``Harbor,``); any name then
     ending in "," becomes "The " plus the name without that comma.
     """
-    c = _col(c)
-    cut = F.when(c.ilike("%, The"), _drop_last_token(c)).otherwise(c)
-    without_comma = cut.substr(F.lit(1), F.char_length(cut) - 1)
-    return F.when(cut.endswith(","), F.concat(F.lit("The "), without_comma)).otherwise(cut)
+    cut = F.regexp_replace(_col(c), _TRAILING_THE, "$1")
+    return F.regexp_replace(cut, _TRAILING_COMMA, "The $1")
 
 
 def standardize_title(c: str | Column) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.dates import decade_label, normalize_date_text, parse_ymd
+from starmart.functions.dates import add_normalized_date, decade_label
 from starmart.operators.skew import ROWS_PER_SPLIT, salted_join
 
 
@@ -27,8 +27,9 @@ def approx_vote_quantiles_by_decade(details_now: DataFrame, ratings_now: DataFra
     ``percentile_approx`` keeps a mergeable quantile summary per group; its rank error
     is at most ``n / accuracy``.
     """
-    rows = (details_now.select("title_id", F.year(parse_ymd(normalize_date_text("date_published")))
-                               .alias("year"))
+    dated = add_normalized_date(details_now.select("title_id", "date_published"), "date_published",
+                                parsed_out="_published_on")
+    rows = (dated.select("title_id", F.year("_published_on").alias("year"))
             .join(ratings_now.select("title_id", "total_votes"), "title_id")
             .where(F.col("year").isNotNull() & F.col("total_votes").isNotNull()))
     q = F.percentile_approx("total_votes", [0.5, 0.9], accuracy)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.dates import MIN_YEAR, normalize_date_text, parse_ymd
+from starmart.functions.dates import MIN_YEAR, add_normalized_date
 from starmart.functions.text import clean_company, split_list, standardize_title
 from starmart.functions.text import move_article as move_article_expr
 from starmart.functions.text import strip_suffix as strip_suffix_expr
@@ -29,10 +29,8 @@ def add_column_backfill(df: DataFrame, name: str, expr: Column) -> DataFrame:
 def date_normalize(df: DataFrame, col: str = "date_published", min_year: int = MIN_YEAR,
                    keep_day: bool = False, parsed_col: str | None = None) -> DataFrame:
     """Rewrite ``col`` as year-month-day text; optionally add the parsed date as ``parsed_col``."""
-    out = df.withColumn(col, normalize_date_text(col, min_year, keep_day))
-    if parsed_col:
-        out = out.withColumn(parsed_col, parse_ymd(col))
-    return out
+    return add_normalized_date(df, col, text_out=col, parsed_out=parsed_col,
+                               min_year=min_year, keep_day=keep_day)
 
 
 def explode_list(df: DataFrame, col: str, trim: bool = False) -> DataFrame:
@@ -114,9 +112,10 @@ def quarantine_details(details: DataFrame) -> tuple[DataFrame, DataFrame]:
     publication date does not name a real calendar day. Good rows are unchanged.
     """
     bad_id = ~F.coalesce(F.col("title_id").rlike(r"^tt[0-9]+$"), F.lit(False))
-    published = parse_ymd(normalize_date_text("date_published"))
-    reason = F.when(bad_id, F.lit("bad_title_id")).when(published.isNull(), F.lit("bad_date"))
-    tagged = details.withColumn("_reason", reason)
+    dated = add_normalized_date(details, "date_published", parsed_out="_published_on")
+    reason = F.when(bad_id, F.lit("bad_title_id")).when(F.col("_published_on").isNull(),
+                                                         F.lit("bad_date"))
+    tagged = dated.withColumn("_reason", reason).drop("_published_on")
     good = tagged.where(F.col("_reason").isNull()).drop("_reason")
     bad = tagged.where(F.col("_reason").isNotNull()).select(
         "title_id", "exported_at", "date_published", F.col("_reason").alias("reason"))

@@ -22,7 +22,7 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.dates import normalize_date_text, parse_ymd
+from starmart.functions.dates import add_normalized_date
 from starmart.functions.text import split_list
 
 
@@ -44,7 +44,8 @@ def mean_vote_regression(details_now: DataFrame, ratings_now: DataFrame,
     Features: log vote and review counts, duration, metascore (with a presence flag),
     publication year, and the title's genre, country and language lists.
     """
-    examples = (details_now.join(ratings_now.select("title_id", "mean_vote"), "title_id")
+    dated = add_normalized_date(details_now, "date_published", parsed_out="_published_on")
+    examples = (dated.join(ratings_now.select("title_id", "mean_vote"), "title_id")
                 .where(F.col("mean_vote").isNotNull())
                 .select(
                     "title_id", "mean_vote",
@@ -55,7 +56,7 @@ def mean_vote_regression(details_now: DataFrame, ratings_now: DataFrame,
                     F.coalesce(F.col("duration"), F.lit(-1)).cast("double").alias("f_duration"),
                     F.coalesce(F.col("metascore"), F.lit(-1)).cast("double").alias("f_metascore"),
                     F.col("metascore").isNotNull().cast("double").alias("f_has_metascore"),
-                    F.coalesce(F.year(parse_ymd(normalize_date_text("date_published"))), F.lit(-1))
+                    F.coalesce(F.year("_published_on"), F.lit(-1))
                     .cast("double").alias("f_year"),
                     _tokens("genre").alias("t_genre"), _tokens("country").alias("t_country"),
                     _tokens("language").alias("t_language"),

@@ -20,7 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.dates import normalize_date_text, parse_ymd
+from starmart.functions.dates import add_normalized_date
 from starmart.functions.keys import surrogate_id
 from starmart.functions.text import clean_company, split_list
 from starmart.operators.cleaning import current_details, current_ratings, title_standardize
@@ -53,8 +53,8 @@ def role_id(actor="actor_id", movie="movie_id", occurrence="occurrence"):
 
 def published_year(details: DataFrame) -> DataFrame:
     """Add ``published_year``: the year of the normalized publication date, if it is a real day."""
-    return details.withColumn("published_year",
-                              F.year(parse_ymd(normalize_date_text("date_published"))))
+    dated = add_normalized_date(details, "date_published", parsed_out="_published_on")
+    return dated.withColumn("published_year", F.year("_published_on")).drop("_published_on")
 
 
 def _split_on_null_keys(df: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:

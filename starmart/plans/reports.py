@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.dates import normalize_date_text, parse_ymd
 from starmart.operators import cleaning, reports, validation, warehouse
 from starmart.operators.load import details_now_table, ratings_now_table, warehouse_load
 from starmart.plans.context import (
@@ -297,6 +296,3 @@ def load_validation(spark: SparkSession, source_dir: str) -> DataFrame:
 def star_key_integrity(spark: SparkSession, source_dir: str) -> DataFrame:
     return validation.star_key_integrity(loaded_star(spark, source_dir)[1])
 
-
-__all__ = [n for n in dir() if not n.startswith("_")]
-_ = (normalize_date_text, parse_ymd)
