@@ -28,6 +28,19 @@ def weighted_keys(fact: DataFrame, keys: list[str], grain: str = "fact",
     return fact.select(*keys).distinct().withColumn(weight, F.lit(1).cast("long"))
 
 
+def key_weights(fact: DataFrame, group_keys: list[str], distinct_keys: list[str],
+                grain: str = "fact", weight: str = "_w") -> DataFrame:
+    """Per ``group_keys``: fact rows (fact grain) or distinct ``distinct_keys`` (movie grain).
+
+    At fact grain this is a single partial-then-final aggregate straight to the
+    report's keys; at movie grain the distinct keys are found first.
+    """
+    if grain not in GRAINS:
+        raise ValueError(f"grain must be one of {GRAINS}")
+    rows = fact if grain == "fact" else fact.select(*distinct_keys).distinct()
+    return rows.groupBy(*group_keys).agg(F.count(F.lit(1)).alias(weight))
+
+
 def rollup_report(df: DataFrame, keys: list[str], aggs: list[Column]) -> DataFrame:
     """``GROUP BY keys WITH ROLLUP`` plus an int ``grouping_id`` telling subtotals apart."""
     return (df.rollup(*keys).agg(*aggs, F.grouping_id().cast("int").alias("grouping_id")))

@@ -19,7 +19,14 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import decade_label
 from starmart.functions.text import full_name
-from starmart.operators.olap import numbered, rollup_report, same_text, top_ranked, weighted_keys
+from starmart.operators.olap import (
+    key_weights,
+    numbered,
+    rollup_report,
+    same_text,
+    top_ranked,
+    weighted_keys,
+)
 from starmart.operators.skew import ROWS_PER_SPLIT, salted_join
 from starmart.schemas import VOTE_BUCKETS
 
@@ -130,9 +137,8 @@ def _actor_counts(star, genre_ids: DataFrame, grain: str) -> DataFrame:
     """Per actor, fact rows (or distinct credited roles) in the given genres."""
     fact = (star.fact_table.where(F.col("actor_id").isNotNull())
             .join(genre_ids, "genre_id", "left_semi"))
-    w = weighted_keys(fact.select("movie_id", "genre_id", "actor_id", "role_id"),
-                      ["movie_id", "genre_id", "actor_id", "role_id"], grain)
-    return w.groupBy("actor_id").agg(F.sum("_w").alias("_n"))
+    return key_weights(fact, ["actor_id"], ["movie_id", "genre_id", "actor_id", "role_id"],
+                       grain, "_n")
 
 
 def _per_name_pair(star, per_actor: DataFrame) -> DataFrame:
@@ -167,9 +173,8 @@ def top_actors_limit(star, genre: str = "Action", n: int = 15) -> DataFrame:
 def top_actors_all_genres(star, n: int = 15, grain: str = "movie") -> DataFrame:
     """For every genre, the actors with the most distinct credited roles; ties kept."""
     fact = star.fact_table.where(F.col("genre_id").isNotNull() & F.col("actor_id").isNotNull())
-    w = weighted_keys(fact.select("movie_id", "genre_id", "actor_id", "role_id"),
-                      ["movie_id", "genre_id", "actor_id", "role_id"], grain)
-    per_actor = w.groupBy("genre_id", "actor_id").agg(F.sum("_w").alias("_n"))
+    per_actor = key_weights(fact, ["genre_id", "actor_id"],
+                            ["movie_id", "genre_id", "actor_id", "role_id"], grain, "_n")
     per_pair = (per_actor.join(star.actors.select("actor_id", "first_name", "last_name"), "actor_id")
                 .groupBy("genre_id", "last_name", "first_name").agg(F.sum("_n").alias("num_roles")))
     ranked = top_ranked(per_pair, ["genre_id"], "num_roles", n, "num_roles_rank")
@@ -193,9 +198,8 @@ def top_genres_normalized(films, movies_genres, film_countries, n: int = 10) ->
 def top_genres_star(star, n: int = 10, grain: str = "fact") -> DataFrame:
     """Per country, the genres with the most fact rows (or distinct films); ties kept."""
     fact = star.fact_table.where(F.col("country_id").isNotNull() & F.col("genre_id").isNotNull())
-    w = weighted_keys(fact.select("movie_id", "country_id", "genre_id"),
-                      ["movie_id", "country_id", "genre_id"], grain)
-    counts = (w.groupBy("country_id", "genre_id").agg(F.sum("_w").alias("num_movies"))
+    counts = (key_weights(fact, ["country_id", "genre_id"], ["movie_id", "country_id", "genre_id"],
+                          grain, "num_movies")
               .join(star.countries, "country_id").join(star.genres, "genre_id")
               .where(F.col("country") != ""))
     ranked = top_ranked(counts, ["country"], "num_movies", n, "num_movies_rank")
@@ -224,9 +228,7 @@ def genre_trend_normalized(films, movies_genres, film_countries, country: str =
 
 
 def _trend_star(star, fact: DataFrame, grain: str) -> DataFrame:
-    w = weighted_keys(fact.select("movie_id", "country_id", "genre_id"),
-                      ["movie_id", "country_id", "genre_id"], grain)
-    per_film = w.groupBy("movie_id").agg(F.sum("_w").alias("_w"))
+    per_film = key_weights(fact, ["movie_id"], ["movie_id", "country_id", "genre_id"], grain)
     return _trend(per_film, star.films)
 
 
@@ -306,8 +308,7 @@ def notable_companies_star(star, more_than: int = 10, grain: str = "fact") -> Da
                   .select("movie_id", "production_company").distinct())
     rated = (star.fact_table.where(F.col("rating_id").isNotNull() & F.col("genre_id").isNotNull())
              .select("movie_id", "genre_id", "rating_id"))
-    per_rating = (weighted_keys(rated, ["movie_id", "genre_id", "rating_id"], grain)
-                  .groupBy("rating_id").agg(F.sum("_w").alias("_w"))
+    per_rating = (key_weights(rated, ["rating_id"], ["movie_id", "genre_id", "rating_id"], grain)
                   .join(star.ratings.select("rating_id", "total_num_votes"), "rating_id"))
     threshold = per_rating.agg(
         (F.sum(F.col("total_num_votes") * F.col("_w"))
