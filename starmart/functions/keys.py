@@ -48,6 +48,14 @@ def surrogate_id(*cols: str | Column, kind: str = "") -> Column:
 
 
 def row_digest(*cols: str | Column) -> Column:
-    """A 64-bit unsigned digest of a row as ``decimal(20,0)``, from its MD5."""
-    hexes = F.substring(F.md5(encode_fields(*cols)), 1, 16)
-    return F.conv(hexes, 16, 10).cast("decimal(20,0)")
+    """A 64-bit digest of a row as ``decimal(20,0)``.
+
+    ``xxhash64`` chains the typed column values in order, so column boundaries are
+    part of the hash; each value is preceded by a NULL flag because the hash skips
+    NULLs. No text is built per row.
+    """
+    parts = []
+    for c in cols:
+        c = _col(c)
+        parts += [c.isNull(), c]
+    return F.xxhash64(*parts).cast("decimal(20,0)")

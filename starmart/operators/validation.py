@@ -87,10 +87,10 @@ def schema_metadata(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFr
 def table_checksum(df: DataFrame) -> DataFrame:
     """Row count and an order-insensitive digest of the multiset of rows.
 
-    The digest adds 64-bit MD5 prefixes of each row's unambiguous encoding (length-
-    prefixed fields, a marker for NULL), so it ignores order and partitioning but
-    changes when a row is added, removed, repeated or edited. A sum, unlike XOR,
-    does not cancel repeated rows. Partial sums are combined map-side.
+    The digest adds a 64-bit hash of each row (typed values in column order, each with
+    a NULL flag), so it ignores order and partitioning but changes when a row is
+    added, removed, repeated or edited. A sum, unlike XOR, does not cancel repeated
+    rows. Partial sums are combined map-side.
     """
     digest = row_digest(*[F.col(c) for c in df.columns])
     return df.agg(F.count(F.lit(1)).cast("long").alias("row_count"),
