@@ -138,3 +138,11 @@ def genre_from_description(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def company_variant_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
     return companies.company_variant_clusters(sources(spark, source_dir).title_details)
+
+
+def crosswalk_review(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Films the strict crosswalk leaves unmatched, with the titles the relaxed match offers."""
+    database, star = loaded_star(spark, source_dir)
+    details_now = details_now_table(spark, database)
+    relaxed = warehouse.movie_crosswalk_relaxed(star.films, details_now, star.crosswalk)
+    return audits.crosswalk_review(star.films, details_now, star.crosswalk, relaxed)

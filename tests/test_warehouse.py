@@ -152,3 +152,27 @@ def test_current_rows_pick_latest_export(spark):
                                "title_id string, exported_at timestamp, votes int")
     assert rows(current_details(df)) == [("a", t2, 5), ("b", t1, 1)]
     assert rows(current_ratings(df)) == [("a", t2, 5), ("b", t1, 1)]
+
+
+def test_relaxed_crosswalk_on_awkward_names(spark):
+    from starmart.operators.warehouse import movie_crosswalk_relaxed
+    films = spark.createDataFrame(
+        [(1, "Amélie", 2001, None), (2, "Harbor: Part 2", 1999, None), (3, "Lost", None, None),
+         (4, "Solo", 2001, None)],
+        "movie_id long, name string, year int, rank decimal(3,1)")
+    details = spark.createDataFrame(
+        [("tt1", "Amelie", "2001"), ("tt2", "harbor  part 2", "2000-05-01"), ("tt3", "Lost", "1999"),
+         ("tt4", "Solo", "2003"), ("tt5", "Amélie", "2002")],
+        "title_id string, original_title string, date_published string")
+    crosswalk = movie_crosswalk(films, details)
+    got = sorted(tuple(r) for r in movie_crosswalk_relaxed(films, details, crosswalk).collect())
+    assert got == [(1, "tt1", False, 0), (1, "tt5", False, 1), (2, "tt2", False, 1)]
+
+
+def test_crosswalk_review_lists_only_unmatched_films(spark, odd, star):
+    from starmart.plans import audits
+    database, s = star
+    review = audits.crosswalk_review(spark, odd)
+    matched = s.crosswalk.where("title_id IS NOT NULL").select("movie_id")
+    assert review.join(matched, "movie_id", "left_semi").count() == 0
+    assert review.where("year_gap > 1").count() == 0
