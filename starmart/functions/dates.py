@@ -52,7 +52,7 @@ def parse_ymd(c: str | Column) -> Column:
     """A date from year-month-day text (surrounding spaces ignored); NULL unless it names
     a real calendar day. Year has one to four digits, month and day one or two."""
     t = F.trim(_col(c))
-    pattern = r"^([0-9]{1,4})-([0-9]{1,2})-([0-9]{1,2})$"
+    pattern = r"^([0-9]{1,4})-([0-9]{1,2})-([0-9]{1,2})\z"
     y, m, d = (F.regexp_extract(t, pattern, i) for i in (1, 2, 3))
     padded = F.concat(F.lpad(y, 4, "0"), F.lit("-"), F.lpad(m, 2, "0"), F.lit("-"), F.lpad(d, 2, "0"))
     return F.when(t.rlike(pattern), F.try_to_date(padded, "yyyy-MM-dd"))
@@ -89,7 +89,7 @@ def add_normalized_date(df, col: str = "date_published", text_out: str | None =
     drop = [parts, first]
     if parsed_out:
         out = out.withColumn(trimmed, F.trim(F.col(text)))
-        pattern = r"^([0-9]{1,4})-([0-9]{1,2})-([0-9]{1,2})$"
+        pattern = r"^([0-9]{1,4})-([0-9]{1,2})-([0-9]{1,2})\z"
         y, m, d = (F.regexp_extract(trimmed, pattern, i) for i in (1, 2, 3))
         padded = F.concat(F.lpad(y, 4, "0"), F.lit("-"), F.lpad(m, 2, "0"), F.lit("-"), F.lpad(d, 2, "0"))
         out = out.withColumn(parsed_out, F.when(F.col(trimmed).rlike(pattern),

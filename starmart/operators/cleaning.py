@@ -111,7 +111,7 @@ def quarantine_details(details: DataFrame) -> tuple[DataFrame, DataFrame]:
     A row is bad when its title id is not "tt" and digits, or when its normalized
     publication date does not name a real calendar day. Good rows are unchanged.
     """
-    bad_id = ~F.coalesce(F.col("title_id").rlike(r"^tt[0-9]+$"), F.lit(False))
+    bad_id = ~F.coalesce(F.col("title_id").rlike(r"^tt[0-9]+\z"), F.lit(False))
     dated = add_normalized_date(details, "date_published", parsed_out="_published_on")
     reason = F.when(bad_id, F.lit("bad_title_id")).when(F.col("_published_on").isNull(),
                                                          F.lit("bad_date"))

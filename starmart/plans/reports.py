@@ -79,9 +79,16 @@ def details_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- warehouse
 
-def warehouse_load_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Load the eight star tables into a new database and report their row counts."""
-    report, _ = warehouse_load(spark, sources(spark, source_dir), new_database_name("imdb_star"),
+WAREHOUSE_DATABASE = "imdb_star"
+
+
+def warehouse_load_job(spark: SparkSession, source_dir: str,
+                       database: str = WAREHOUSE_DATABASE) -> DataFrame:
+    """Load the eight star tables into ``database`` and report their row counts.
+
+    Loading again into the same database replaces its tables.
+    """
+    report, _ = warehouse_load(spark, sources(spark, source_dir), database,
                                warehouse_location(spark))
     return report
 

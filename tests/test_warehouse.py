@@ -176,3 +176,12 @@ def test_crosswalk_review_lists_only_unmatched_films(spark, odd, star):
     matched = s.crosswalk.where("title_id IS NOT NULL").select("movie_id")
     assert review.join(matched, "movie_id", "left_semi").count() == 0
     assert review.where("year_gap > 1").count() == 0
+
+
+def test_reloading_the_same_database_replaces_tables(spark, odd):
+    from starmart.plans.reports import warehouse_load_job
+    first = sorted(warehouse_load_job(spark, odd, "reload_test").collect())
+    fact_digest = digest(spark.table("reload_test.fact_table"))
+    second = sorted(warehouse_load_job(spark, odd, "reload_test").collect())
+    assert first == second
+    assert digest(spark.table("reload_test.fact_table")) == fact_digest
