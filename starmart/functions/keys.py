@@ -11,8 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ID_BITS = 60  # surrogate ids lie in [0, 2**60)
-_MASK = (1 << ID_BITS) - 1
+ID_BITS = 60  # surrogate ids of dimension keys lie in [0, 2**60)
 
 
 def _col(c: str | Column) -> Column:
@@ -33,18 +32,21 @@ def encode_fields(*cols: str | Column) -> Column:
     return F.concat_ws("|", *pieces)
 
 
-def surrogate_id(*cols: str | Column, kind: str = "") -> Column:
-    """A 60-bit non-negative id of a natural key; NULL when every key part is NULL.
+def surrogate_id(*cols: str | Column, kind: str = "", bits: int = ID_BITS) -> Column:
+    """A ``bits``-bit id of a natural key (non-negative below 64); NULL when every key part is NULL.
 
     ``kind`` separates key spaces, so a genre and a country with the same text get
-    unrelated ids.
+    unrelated ids. Key spaces with very many keys (credits) use all 64 bits, which
+    makes a collision 16 times less likely than at 60 bits.
     """
     cols = [_col(c) for c in cols]
     h = F.xxhash64(F.lit(kind), encode_fields(*cols))
     any_value = cols[0].isNotNull()
     for c in cols[1:]:
         any_value = any_value | c.isNotNull()
-    return F.when(any_value, h.bitwiseAND(F.lit(_MASK)))
+    if bits >= 64:
+        return F.when(any_value, h)
+    return F.when(any_value, h.bitwiseAND(F.lit((1 << bits) - 1)))
 
 
 def row_digest(*cols: str | Column) -> Column:

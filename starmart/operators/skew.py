@@ -20,15 +20,22 @@ ROWS_PER_SPLIT = 1_000_000  # rows of one key that one task joins at most
 NULL_KEY_SPREAD = 1024      # salts for rows whose key is NULL (they never match)
 
 
-def hot_keys(df: DataFrame, keys: list[str], rows_per_split: int = ROWS_PER_SPLIT) -> DataFrame:
-    """Keys with more than ``rows_per_split`` rows, with the number of splits each needs."""
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+def hot_keys(df: DataFrame, keys: list[str], rows_per_split: int = ROWS_PER_SPLIT,
+             key_counts: DataFrame | None = None) -> DataFrame:
+    """Keys with more than ``rows_per_split`` rows, with the number of splits each needs.
+
+    ``key_counts`` (keys plus a ``_rows`` count) can be passed when the caller already
+    counts rows per key, so the large side is aggregated only once.
+    """
+    counts = key_counts if key_counts is not None else \
+        df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
     return (counts.where(F.col("_rows") > rows_per_split)
             .select(*keys, F.ceil(F.col("_rows") / F.lit(rows_per_split)).cast("int").alias("_splits")))
 
 
 def salted_join(big: DataFrame, small: DataFrame, on: list[str], how: str = "inner",
-                rows_per_split: int = ROWS_PER_SPLIT) -> DataFrame:
+                rows_per_split: int = ROWS_PER_SPLIT,
+                key_counts: DataFrame | None = None) -> DataFrame:
     """``big.join(small, on, how)`` for ``how`` in inner/left, with hot keys of ``big`` split.
 
     Each row of ``small`` must be needed by every split of its key, which holds for
@@ -37,7 +44,7 @@ def salted_join(big: DataFrame, small: DataFrame, on: list[str], how: str = "inn
     """
     if how not in ("inner", "left"):
         raise ValueError("salted_join supports inner and left joins")
-    hot = F.broadcast(hot_keys(big, on, rows_per_split))
+    hot = F.broadcast(hot_keys(big, on, rows_per_split, key_counts))
     key_missing = F.lit(False)
     for k in on:
         key_missing = key_missing | F.col(k).isNull()

@@ -48,7 +48,7 @@ def rating_id(c="title_id"):
 
 
 def role_id(actor="actor_id", movie="movie_id", occurrence="occurrence"):
-    return surrogate_id(actor, movie, occurrence, kind="role")
+    return surrogate_id(actor, movie, occurrence, kind="role", bits=64)
 
 
 def published_year(details: DataFrame) -> DataFrame:
@@ -231,9 +231,10 @@ def fact_table(inp: FactInputs, rows_per_split: int = ROWS_PER_SPLIT) -> DataFra
     small = (films.join(b["directors"], "movie_id", "left")
              .join(b["genres"], "movie_id", "left")
              .join(b["titles"], "movie_id", "left"))
-    with_cast = salted_join(b["cast"], small, ["movie_id"], "inner", rows_per_split)
-    cast_films = b["cast"].select("movie_id").distinct()
-    without_cast = (small.join(cast_films, "movie_id", "left_anti")
+    cast_sizes = b["cast"].groupBy("movie_id").agg(F.count(F.lit(1)).alias("_rows"))
+    with_cast = salted_join(b["cast"], small, ["movie_id"], "inner", rows_per_split,
+                            key_counts=cast_sizes)
+    without_cast = (small.join(cast_sizes.select("movie_id"), "movie_id", "left_anti")
                     .withColumn("actor_id", F.lit(None).cast("long"))
                     .withColumn("role_id", F.lit(None).cast("long")))
     return with_cast.select(*FACT_KEYS).unionByName(without_cast.select(*FACT_KEYS))
