@@ -223,8 +223,8 @@ def fact_table(inp: FactInputs, rows_per_split: int = ROWS_PER_SPLIT) -> DataFra
     """One row per film x director x credited role x genre x (rating, country).
 
     An empty branch contributes one all-NULL entry, so every film has at least one
-    row. Built as (films x small branches) joined to the cast branch; the cast join
-    is salted on films whose cast exceeds ``rows_per_split`` credits.
+    row. Built as (films x small branches) joined once to the cast branch; the cast
+    join is salted on films whose cast exceeds ``rows_per_split`` credits.
     """
     b = fact_branches(inp)
     films = inp.films.select("movie_id")
@@ -232,12 +232,14 @@ def fact_table(inp: FactInputs, rows_per_split: int = ROWS_PER_SPLIT) -> DataFra
              .join(b["genres"], "movie_id", "left")
              .join(b["titles"], "movie_id", "left"))
     cast_sizes = b["cast"].groupBy("movie_id").agg(F.count(F.lit(1)).alias("_rows"))
-    with_cast = salted_join(b["cast"], small, ["movie_id"], "inner", rows_per_split,
-                            key_counts=cast_sizes)
-    without_cast = (small.join(cast_sizes.select("movie_id"), "movie_id", "left_anti")
-                    .withColumn("actor_id", F.lit(None).cast("long"))
-                    .withColumn("role_id", F.lit(None).cast("long")))
-    return with_cast.select(*FACT_KEYS).unionByName(without_cast.select(*FACT_KEYS))
+    # A film without credits joins one placeholder credit, so its rows carry NULL
+    # actor and role keys and a single join yields the whole fact table.
+    placeholders = (films.join(cast_sizes.select("movie_id"), "movie_id", "left_anti")
+                    .select("movie_id", F.lit(None).cast("long").alias("actor_id"),
+                            F.lit(None).cast("long").alias("role_id")))
+    cast = b["cast"].select("movie_id", "actor_id", "role_id").unionByName(placeholders)
+    joined = salted_join(cast, small, ["movie_id"], "inner", rows_per_split, key_counts=cast_sizes)
+    return joined.select(*FACT_KEYS)
 
 
 def check_unique_ids(df: DataFrame, id_col: str, what: str) -> None:
