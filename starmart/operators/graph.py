@@ -27,13 +27,13 @@ def costar_components(actors: DataFrame, movie_roles: DataFrame, max_rounds: int
 
     Minimum-label propagation over the bipartite graph: every round, each film takes
     the smallest label of its cast and each actor the smallest label of its films.
-    The per-film minimum is a partial aggregate and the film-to-cast join is salted
-    on films with huge casts, so no task holds a whole hot film.
+    The minimums are partial aggregates and both joins are salted (on films with huge
+    casts and on actors with huge careers), so no task holds a whole hot key.
     """
     edges = costar_edges(actors, movie_roles).checkpoint()
     labels = actors.select("actor_id", F.col("actor_id").alias("component_id")).checkpoint()
     for _ in range(max_rounds):
-        film_label = (edges.join(labels, "actor_id")
+        film_label = (salted_join(edges, labels, ["actor_id"], "inner", rows_per_split)
                       .groupBy("movie_id").agg(F.min("component_id").alias("_film_label")))
         proposed = (salted_join(edges, film_label, ["movie_id"], "inner", rows_per_split)
                     .groupBy("actor_id").agg(F.min("_film_label").alias("_proposed")))
@@ -72,7 +72,8 @@ def actor_separation(actors: DataFrame, movie_roles: DataFrame, source_actor=Non
     frontier = reached.select("actor_id")
     seen_films = spark.createDataFrame([], "movie_id long")
     for level in range(1, max_rounds + 1):
-        films = (edges.join(frontier, "actor_id", "left_semi").select("movie_id").distinct()
+        films = (salted_join(edges, frontier, ["actor_id"], "inner", rows_per_split)
+                 .select("movie_id").distinct()
                  .join(seen_films, "movie_id", "left_anti")).checkpoint()
         if films.limit(1).count() == 0:
             return reached
