@@ -44,7 +44,7 @@ def table_checksum(spark: SparkSession, source_dir: str) -> DataFrame:
 def import_validation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store each source table in a new source namespace and compare the copy with its file."""
     location = warehouse_location(spark)
-    db = new_database_name("imdb_ijs")
+    db = new_database_name("film_source")
     ensure_database(spark, db, f"{location}/{db}.db")
     rows = []
     for name, source in _raw_tables(spark, source_dir).items():

@@ -79,7 +79,7 @@ def details_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- warehouse
 
-WAREHOUSE_DATABASE = "imdb_star"
+WAREHOUSE_DATABASE = "film_star"
 
 
 def warehouse_load_job(spark: SparkSession, source_dir: str,
