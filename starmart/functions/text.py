@@ -76,12 +76,12 @@ def full_name(last: str | Column, first: str | Column) -> Column:
 @pandas_udf(T.StringType())
 def _nfkd_without_marks(s: pd.Series) -> pd.Series:
     # Spark has no Unicode normalization function; this Arrow-batched helper
-    # decomposes each text (NFKD) and drops the combining marks.
+    # decomposes each text (NFKD) and drops the marks (categories Mn, Mc, Me).
     def fold(v):
         if v is None:
             return None
         return "".join(ch for ch in unicodedata.normalize("NFKD", v)
-                       if not unicodedata.combining(ch))
+                       if not unicodedata.category(ch).startswith("M"))
     return s.map(fold, na_action="ignore")
 
 

@@ -68,12 +68,18 @@ def company_standardize(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def details_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Title rows whose id or publication date is unusable, with the reason, set aside."""
+    """Set aside title rows whose id or publication date is unusable, with the reason.
+
+    Bad rows go to a quarantine table; good rows go on, preprocessed, to their own
+    table. Returns the quarantined rows.
+    """
     d = sources(spark, source_dir).title_details
-    _, bad = cleaning.quarantine_details(d)
+    good, bad = cleaning.quarantine_details(d)
     location = warehouse_location(spark)
     db = new_database_name("quarantine")
     ensure_database(spark, db, f"{location}/{db}.db")
+    publish_table(cleaning.preprocess_supplementary(good), f"{db}.title_details_clean",
+                  f"{location}/{db}.db/title_details_clean")
     return publish_table(bad, f"{db}.title_details", f"{location}/{db}.db/title_details")
 
 

@@ -95,3 +95,12 @@ def test_csv_round_trip_of_awkward_text(spark):
 def test_import_keeps_every_table(spark, tiny):
     for r in io.import_validation(spark, tiny).collect():
         assert r["columns_match"] and r["checksum_match"] and r["source_rows"] == r["stored_rows"]
+
+
+def test_quarantine_splits_every_row_once(spark, odd):
+    from starmart.operators.cleaning import quarantine_details
+    details = load_sources(spark, odd).title_details
+    good, bad = quarantine_details(details)
+    assert good.count() + bad.count() == details.count()
+    assert set(r[0] for r in bad.select("reason").distinct().collect()) <= {"bad_title_id", "bad_date"}
+    assert good.schema == details.schema
