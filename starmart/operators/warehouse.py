@@ -22,18 +22,13 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import add_normalized_date
 from starmart.functions.keys import surrogate_id
-from starmart.functions.text import clean_company, split_list
+from starmart.functions.text import clean_company, match_key, split_list
 from starmart.operators.cleaning import current_details, current_ratings, title_standardize
 from starmart.operators.skew import ROWS_PER_SPLIT, salted_join
 from starmart.schemas import RATING_MEASURES
 
 FACT_KEYS = ["movie_id", "country_id", "genre_id", "director_id", "actor_id", "role_id", "rating_id"]
 
-# Columns a linked supplementary title adds to a film in the film dimension.
-TITLE_ATTRIBUTES = ["other_name", "duration", "language", "production_company", "description",
-                    "votes", "budget", "usa_gross_income", "worldwide_gross_income", "metascore",
-                    "reviews_from_users", "reviews_from_critics"]
-
 
 def genre_id(c="genre"):
     return surrogate_id(c, kind="genre")
@@ -100,6 +95,7 @@ def movie_crosswalk(films: DataFrame, details_now: DataFrame) -> DataFrame:
     return link_films(films, details_now).select("movie_id", "title_id")
 
 
+# Raw title columns a linked title contributes to the film dimension.
 DETAIL_COLUMNS = ["title", "duration", "language", "production_company", "description", "votes",
                   "budget", "usa_gross_income", "worlwide_gross_income", "metascore",
                   "reviews_from_users", "reviews_from_critics"]
@@ -297,8 +293,6 @@ def movie_crosswalk_relaxed(films: DataFrame, details_now: DataFrame,
     tolerance stays an equi-join instead of a range join. ``exact`` marks pairs the
     strict crosswalk also has.
     """
-    from starmart.functions.text import match_key
-
     f = (films.select("movie_id", match_key("name").alias("_key"), F.col("year").alias("_fy"))
          .where(F.col("_key").isNotNull() & F.col("_fy").isNotNull()))
     t = (published_year(details_now)
