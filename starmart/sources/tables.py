@@ -112,8 +112,11 @@ def publish_table(df: DataFrame, name: str, base_path: str,
     writer.save(path)
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     if partition_by:
-        stored = spark.read.parquet(path)
-        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in stored.schema.fields)
+        # Declare the schema from the DataFrame (partition columns last, as stored), so
+        # an empty result or an all-NULL partition column cannot change a column type.
+        fields = [f for f in df.schema.fields if f.name not in partition_by] + \
+                 [df.schema[p] for p in partition_by]
+        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
         parts = ", ".join(f"`{p}`" for p in partition_by)
         spark.sql(f"CREATE TABLE {name} ({cols}) USING parquet "
                   f"PARTITIONED BY ({parts}) LOCATION '{path}'")
