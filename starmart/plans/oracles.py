@@ -17,12 +17,19 @@ def _read(name: str) -> str:
     return (_SQL_DIR / f"{name}.sql").read_text()
 
 
+def _statement(body: str) -> str:
+    shared = "".join(_read(n) for n in _SHARED)
+    return f"WITH {shared}{body}SELECT * FROM result"
+
+
+def natural_key_sql() -> dict[str, str]:
+    """Statements for jobs whose rows carry our own surrogate ids: the same rows with
+    the id columns left out, to compare with the job's other columns."""
+    return {p.stem: _statement(p.read_text())
+            for p in sorted((_SQL_DIR / "natural_keys").glob("*.sql"))}
+
+
 def oracle_sql() -> dict[str, str]:
     """Statement per job name: ``WITH <shared>, <job definitions> SELECT * FROM result``."""
-    shared = "".join(_read(n) for n in _SHARED)
-    out = {}
-    for path in sorted(_SQL_DIR.glob("*.sql")):
-        if path.stem in _SHARED:
-            continue
-        out[path.stem] = f"WITH {shared}{path.read_text()}SELECT * FROM result"
-    return out
+    return {path.stem: _statement(path.read_text())
+            for path in sorted(_SQL_DIR.glob("*.sql")) if path.stem not in _SHARED}

@@ -71,3 +71,6 @@ dim_movies_rows AS (
                             ELSE production_company END AS c1
              FROM details_now) d ON d.title_id = c.title_id
 ),
+dim_movies_full AS (
+  SELECT f.movie_id, f.name FROM films f JOIN crosswalk c ON c.movie_id = f.movie_id
+),
