@@ -124,3 +124,26 @@ def test_learning_beats_baselines_on_held_out_titles(spark):
     acc = genres.agg(F.avg((F.col("genre") == F.col("predicted_genre")).cast("double")),
                      F.count("*")).first()
     assert acc[1] >= 1000 and acc[0] >= 0.8
+
+
+def test_company_variants_share_a_cluster(spark):
+    from starmart.operators.companies import company_variant_clusters
+    # Made-up company spellings of two companies.
+    names = ["Acme Pictures", "ACME Pictures [us]", "Acme Pictures, Inc.", "Acmé Pictures (UK)",
+             "Acme Pictures - (presents)", "Northwind Media", "Northwind Media Ltd", None]
+    df = spark.createDataFrame([(n,) for n in names], "production_company string")
+    rows = company_variant_clusters(df).collect()
+    keys = {r.production_company: r.cluster_key for r in rows}
+    assert len({keys[n] for n in names[:5]}) == 1
+    assert keys["Northwind Media"] == keys["Northwind Media Ltd"] != keys["Acme Pictures"]
+    assert all(r.variants == (5 if r.cluster_key == keys["Acme Pictures"] else 2) for r in rows)
+    assert sum(r.titles for r in rows) == 7
+
+
+def test_dashboard_refresh_stores_every_report(spark, tiny):
+    from starmart.plans import io, reports as report_jobs
+    counts = dict(io.dashboard_reports_refresh(spark, tiny).collect())
+    assert counts["votes_by_rating_star"] == report_jobs.votes_by_rating_star(spark, tiny).count()
+    assert counts["genre_trend_all"] == report_jobs.genre_trend_all(spark, tiny).count()
+    for name, n in counts.items():
+        assert spark.table(f"dashboard.{name}").count() == n
