@@ -8,6 +8,8 @@ keeps one version per export with validity intervals.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,12 +33,53 @@ def merge_latest(state: DataFrame | None, batch: DataFrame, key: str = "title_id
     return untouched.unionByName(recomputed)
 
 
+STATE_BUCKETS = 256  # hash buckets of the key in stored state tables
+BUCKET = "_bucket"
+
+
+def key_bucket(key: str, buckets: int = STATE_BUCKETS) -> F.Column:
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+
+
+def merge_into_state(batch: DataFrame, table: str, base_path: str, key: str,
+                     merge: Callable[[DataFrame | None, DataFrame], DataFrame],
+                     buckets: int = STATE_BUCKETS) -> DataFrame:
+    """Merge ``batch`` into the stored state ``table`` with ``merge(state, batch)``.
+
+    The state is partitioned by a hash bucket of ``key``. Only the buckets the batch
+    touches are read, merged and overwritten (dynamic partition overwrite), so a
+    small batch rewrites a small part of a large state. The merged buckets are
+    checkpointed first, which cuts the read of the partitions being replaced.
+    ``merge`` must be idempotent, so a batch retried after a failure changes nothing.
+    Returns the whole state without the bucket column.
+    """
+    spark = batch.sparkSession
+    tagged = batch.withColumn(BUCKET, key_bucket(key, buckets))
+    if not spark.catalog.tableExists(table):
+        publish_table(merge(None, tagged), table, base_path, partition_by=[BUCKET])
+    else:
+        touched = [r[0] for r in tagged.select(BUCKET).distinct().collect()]
+        state = spark.table(table).where(F.col(BUCKET).isin(touched))
+        merged = merge(state, tagged).checkpoint()
+        columns = spark.table(table).columns
+        # Overwrite only the partitions present in ``merged``; the session setting
+        # is restored afterwards.
+        mode_key = "spark.sql.sources.partitionOverwriteMode"
+        previous = spark.conf.get(mode_key)
+        spark.conf.set(mode_key, "dynamic")
+        try:
+            merged.select(*columns).write.mode("overwrite").insertInto(table)
+        finally:
+            spark.conf.set(mode_key, previous)
+        spark.catalog.refreshTable(table)
+    return spark.table(table).drop(BUCKET)
+
+
 def upsert_latest(batch: DataFrame, table: str, base_path: str, key: str = "title_id",
-                  order_col: str = "exported_at") -> DataFrame:
+                  order_col: str = "exported_at", buckets: int = STATE_BUCKETS) -> DataFrame:
     """Merge ``batch`` into the stored current-state ``table`` and return the new state."""
-    spark = batch.sparkSession
-    state = spark.table(table) if spark.catalog.tableExists(table) else None
-    return publish_table(merge_latest(state, batch, key, order_col), table, base_path)
+    return merge_into_state(batch, table, base_path, key,
+                            lambda state, b: merge_latest(state, b, key, order_col), buckets)
 
 
 def history_versions(ratings: DataFrame) -> DataFrame:
@@ -69,6 +112,16 @@ def merge_history(history: DataFrame | None, batch: DataFrame) -> DataFrame:
     return untouched.unionByName(history_versions(merged))
 
 
+def history_into_state(batch: DataFrame, table: str, base_path: str,
+                       buckets: int = STATE_BUCKETS) -> DataFrame:
+    """Merge rating rows into the stored history ``table``; returns the whole history."""
+    def merge(state: DataFrame | None, rows: DataFrame) -> DataFrame:
+        previous = state.drop(BUCKET) if state is not None else None
+        return (merge_history(previous, rows.drop(BUCKET))
+                .withColumn(BUCKET, key_bucket("title_id", buckets)))
+    return merge_into_state(batch, table, base_path, "title_id", merge, buckets)
+
+
 def rating_vote_growth(ratings: DataFrame) -> DataFrame:
     """Votes gained by each title between its first and latest rating export."""
     per = ratings.groupBy("title_id").agg(

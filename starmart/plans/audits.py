@@ -73,13 +73,11 @@ def _state_db(spark: SparkSession, prefix: str) -> tuple[str, str]:
 
 def ratings_history_scd(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merge every rating row into a new stored history table, then merge them again
-    (a repeated delivery), and return the stored history."""
-    from starmart.sources.tables import publish_table
-
+    (a repeated delivery, which changes nothing), and return the stored history."""
     db, path = _state_db(spark, "ratings_history")
     ratings = sources(spark, source_dir).title_ratings
-    stored = publish_table(history.merge_history(None, ratings), f"{db}.history", f"{path}/history")
-    return publish_table(history.merge_history(stored, ratings), f"{db}.history", f"{path}/history")
+    history.history_into_state(ratings, f"{db}.history", f"{path}/history")
+    return history.history_into_state(ratings, f"{db}.history", f"{path}/history")
 
 
 def details_upsert_latest(spark: SparkSession, source_dir: str) -> DataFrame:

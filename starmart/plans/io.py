@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 from starmart.operators import cleaning, reports, validation
+from starmart.operators.history import BUCKET
 from starmart.plans.context import loaded_star, new_database_name, sources, warehouse_location
 from starmart.schemas import SOURCE_SCHEMAS, TITLE_DETAILS, TITLE_RATINGS
 from starmart.sources.tables import csv_scan, csv_sink, ensure_database, publish_table
@@ -105,7 +106,7 @@ def ratings_stream_latest(spark: SparkSession, source_dir: str) -> DataFrame:
     feed = feeds.read_feed(spark, source_dir, TITLE_RATINGS, "title_ratings.parquet", 1)
     feeds.latest_stream(feed, f"{db}.current", f"{location}/{db}.db/current",
                         fresh_dir(spark, "streams", "ck"))
-    return spark.table(f"{db}.current")
+    return spark.table(f"{db}.current").drop(BUCKET)
 
 
 def ratings_stream_daily_counts(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starmart.functions.dates import utc_day
 from starmart.operators.cleaning import preprocess_supplementary
-from starmart.operators.history import merge_latest
+from starmart.operators.history import upsert_latest
 from starmart.sources.tables import publish_table
 
 
@@ -66,9 +66,7 @@ def latest_stream(feed: DataFrame, table: str, base_path: str, checkpoint_dir: s
                   wait: bool = True) -> StreamingQuery:
     """Keep ``table`` holding the latest row per key; each micro-batch is merged idempotently."""
     def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        state = spark.table(table) if spark.catalog.tableExists(table) else None
-        publish_table(merge_latest(state, batch, key, order_col), table, base_path)
+        upsert_latest(batch, table, base_path, key, order_col)
 
     writer = feed.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint_dir)
     return _run(writer, wait)

@@ -66,7 +66,7 @@ def test_latest_stream_equals_batch_upsert(spark, odd, feeds_dir):
     feed = spark.readStream.schema(TITLE_RATINGS).option("maxFilesPerTrigger", 1) \
         .parquet(f"{feeds_dir}/ratings/*")
     feeds.latest_stream(feed, "feed_test.latest", fresh_dir(spark, "latest"), fresh_dir(spark, "lck"))
-    assert digest(spark.table("feed_test.latest")) == \
+    assert digest(spark.table("feed_test.latest").drop("_bucket")) == \
         digest(latest_per_key(src.title_ratings, "title_id", "exported_at"))
 
 
@@ -113,3 +113,26 @@ def test_upsert_table_is_replaced_not_appended(spark, odd):
     state = history.upsert_latest(details, "upsert_test.cur", base)
     assert state.count() == details.select("title_id").distinct().count()
     assert publish_table(state, "upsert_test.copy", fresh_dir(spark, "copy")).count() == state.count()
+
+
+def test_bucketed_state_merges_only_touched_buckets(spark, odd):
+    details = load_sources(spark, odd).title_details
+    parts = details.randomSplit([1.0, 1.0, 1.0], seed=9)
+    spark.sql("CREATE DATABASE IF NOT EXISTS bucket_test")
+    base = fresh_dir(spark, "bucketed")
+    for p in (parts[2], parts[0], parts[1], parts[0]):
+        state = history.upsert_latest(p, "bucket_test.cur", base, buckets=8)
+    assert digest(state) == digest(latest_per_key(details, "title_id", "exported_at"))
+    small = details.limit(1)
+    state = history.upsert_latest(small, "bucket_test.cur", base, buckets=8)
+    assert digest(state) == digest(latest_per_key(details, "title_id", "exported_at"))
+
+
+def test_history_table_merges_late_rows(spark, odd):
+    ratings = load_sources(spark, odd).title_ratings
+    early, late = ratings.where(F.dayofyear("exported_at") < 150), ratings.where(F.dayofyear("exported_at") >= 150)
+    spark.sql("CREATE DATABASE IF NOT EXISTS history_test")
+    base = fresh_dir(spark, "history")
+    history.history_into_state(late, "history_test.h", base)
+    got = history.history_into_state(early, "history_test.h", base)
+    assert digest(got) == digest(history.history_versions(ratings))
