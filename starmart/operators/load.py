@@ -9,6 +9,9 @@ instead of appending to them.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.operators.cleaning import current_details, current_ratings, title_standardize
@@ -37,51 +40,70 @@ def _publish(df: DataFrame, database: str, table: str, location: str,
                          partition_by)
 
 
+def _in_parallel(jobs: dict[str, Callable[[], object]], workers: int = 4) -> dict[str, object]:
+    """Run independent Spark jobs from a few driver threads so they share the cluster."""
+    with ThreadPoolExecutor(max_workers=max(1, min(workers, len(jobs)))) as pool:
+        futures = {name: pool.submit(job) for name, job in jobs.items()}
+        return {name: future.result() for name, future in futures.items()}
+
+
 def warehouse_load(spark: SparkSession, src, database: str, location: str,
                    rows_per_split: int = ROWS_PER_SPLIT) -> tuple[DataFrame, Star]:
     """Load the star schema into ``database`` (stored under ``location``).
 
-    Returns the per-table row counts and the stored tables. The fact table is
-    partitioned by ``genre_id`` so genre filters prune whole folders. After the
-    load, the five cleaning checks are stored as ``load_checks``.
+    Returns the per-table row counts and the stored tables. Tables that do not
+    depend on each other are written concurrently. The fact table is partitioned by
+    ``genre_id`` so genre filters prune whole folders. After the load, the five
+    cleaning checks are stored as ``load_checks``.
     """
     stage = f"{database}_stage"
     for db in (database, stage):
         ensure_database(spark, db, f"{location}/{db}.db")
 
-    details_now = _publish(current_details(src.title_details), stage, "details_now", location)
-    ratings_now = _publish(current_ratings(src.title_ratings), stage, "ratings_now", location)
-    films = _publish(title_standardize(src.movies), stage, "films", location)
+    first = _in_parallel({
+        "details_now": lambda: _publish(current_details(src.title_details), stage, "details_now",
+                                        location),
+        "ratings_now": lambda: _publish(current_ratings(src.title_ratings), stage, "ratings_now",
+                                        location),
+        "films": lambda: _publish(title_standardize(src.movies), stage, "films", location),
+        "directors": lambda: _publish(dim_directors(src.directors, src.director_profiles),
+                                      database, "directors", location),
+        "actors": lambda: _publish(dim_actors(src.actors), database, "actors", location),
+        "roles": lambda: _publish(dim_roles(src.movie_roles), database, "roles", location),
+        "genres": lambda: _publish(dim_genres(src.movies_genres), database, "genres", location),
+    })
+    details_now, ratings_now, films = first["details_now"], first["ratings_now"], first["films"]
     links = _publish(film_links(films, details_now), stage, "film_links", location)
-    crosswalk = _publish(links.select("movie_id", "title_id"), stage, "crosswalk", location)
-
-    movies = _publish(dim_movies_from_links(links), database, "movies", location)
-    directors = _publish(dim_directors(src.directors, src.director_profiles), database,
-                         "directors", location)
-    actors = _publish(dim_actors(src.actors), database, "actors", location)
-    roles = _publish(dim_roles(src.movie_roles), database, "roles", location)
-    ratings = _publish(dim_ratings(ratings_now), database, "ratings", location)
-    genres = _publish(dim_genres(src.movies_genres), database, "genres", location)
-    countries = _publish(dim_countries(details_now), database, "countries", location)
-    for df, col, what in ((roles, "role_id", "roles"), (ratings, "rating_id", "ratings"),
-                          (genres, "genre_id", "genres"), (countries, "country_id", "countries")):
-        check_unique_ids(df, col, what)
+    second = _in_parallel({
+        "crosswalk": lambda: _publish(links.select("movie_id", "title_id"), stage, "crosswalk",
+                                      location),
+        "movies": lambda: _publish(dim_movies_from_links(links), database, "movies", location),
+        "ratings": lambda: _publish(dim_ratings(ratings_now), database, "ratings", location),
+        "countries": lambda: _publish(dim_countries(details_now), database, "countries", location),
+    })
+    crosswalk, roles = second["crosswalk"], first["roles"]
+    checks = {"roles": (roles, "role_id"), "ratings": (second["ratings"], "rating_id"),
+              "genres": (first["genres"], "genre_id"), "countries": (second["countries"], "country_id")}
+    _in_parallel({what: (lambda df=df, col=col, what=what: check_unique_ids(df, col, what))
+                  for what, (df, col) in checks.items()})
 
     fact = _publish(fact_table(FactInputs(
         films=films, movies_directors=src.movies_directors, directors=src.directors,
         roles=roles, actors=src.actors, movies_genres=src.movies_genres, crosswalk=crosswalk,
         details_now=details_now, ratings_now=ratings_now), rows_per_split),
         database, "fact_table", location, partition_by=["genre_id"])
-    fact = fact.select(*[c for c in ("movie_id", "country_id", "genre_id", "director_id",
-                                     "actor_id", "role_id", "rating_id")])
+    fact = fact.select("movie_id", "country_id", "genre_id", "director_id", "actor_id", "role_id",
+                       "rating_id")
 
-    star = Star(films=films, crosswalk=crosswalk, movies=movies, directors=directors,
-                actors=actors, roles=roles, ratings=ratings, genres=genres,
-                countries=countries, fact_table=fact)
+    star = Star(films=films, crosswalk=crosswalk, movies=second["movies"],
+                directors=first["directors"], actors=first["actors"], roles=roles,
+                ratings=second["ratings"], genres=first["genres"], countries=second["countries"],
+                fact_table=fact)
     _publish(load_validation(star), database, "load_checks", location)
 
-    counts = [(name, getattr(star, name).count()) for name in Star.STAR_TABLES]
-    report = spark.createDataFrame(counts, "table_name string, row_count bigint")
+    counts = _in_parallel({name: getattr(star, name).count for name in Star.STAR_TABLES})
+    report = spark.createDataFrame([(name, counts[name]) for name in Star.STAR_TABLES],
+                                   "table_name string, row_count bigint")
     return report, star
 
 
