@@ -185,3 +185,16 @@ def test_reloading_the_same_database_replaces_tables(spark, odd):
     second = sorted(warehouse_load_job(spark, odd, "reload_test").collect())
     assert first == second
     assert digest(spark.table("reload_test.fact_table")) == fact_digest
+
+
+def test_hot_keys_are_split_and_bounded(spark):
+    from starmart.operators.skew import hot_keys
+    big = spark.createDataFrame([(1, i) for i in range(100)] + [(2, i) for i in range(5)],
+                                "k long, i long")
+    hot = {r.k: r._splits for r in hot_keys(big, ["k"], rows_per_split=10).collect()}
+    assert hot == {1: 10}
+    small = spark.createDataFrame([(1, "a"), (2, "b")], "k long, s string")
+    joined = salted_join(big, small, ["k"], "inner", rows_per_split=10)
+    plan = joined._jdf.queryExecution().optimizedPlan().toString()
+    assert "_salt" in plan
+    assert joined.where("k = 1").count() == 100 and joined.where("k = 2").count() == 5
