@@ -19,7 +19,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.llm.textbytes import Block, RangeHash, blocks, mix, read_documents, window_hashes, words
@@ -33,6 +33,9 @@ COMMON_SHINGLES = 200_000  # shingles known as common, at most; they only set th
 COMMON_BYTES = 16 << 20   # text over which a task counts shingles before it reports them
 LOCAL_COPIES = 4          # documents there that make a shingle common
 
+PARITY_LONGS = 8          # 64-bit words of each set's parity bitmap
+RESIDUES = 1 << 18        # bound on the rows broadcast to leave out texts without a candidate
+
 HASH_BITS, LENGTH_BITS = 44, 7
 COMMON = np.uint64(1 << (HASH_BITS + LENGTH_BITS))
 ROW_SHIFT = np.uint64(HASH_BITS + LENGTH_BITS + 1)
@@ -127,7 +130,7 @@ def common_shingles(docs: DataFrame, size: int = SHINGLE_WORDS) -> np.ndarray:
     return np.sort(top.column(0).to_numpy().astype(np.uint64))
 
 
-SKETCH_SCHEMA = "doc_id long, n_shingles long, set_a long, set_b long, prefix array<long>, subsets array<long>"
+SKETCH_SCHEMA = "doc_id long, n_shingles long, set_a long, set_b long, prefix array<long>, subsets array<long>, parity array<long>"
 
 
 def sketches(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
@@ -142,7 +145,7 @@ def sketches(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PERCENT)
                 ids = batch.column(0).slice(block.first, block.rows)
                 yield pa.RecordBatch.from_arrays(
                     [ids, *listing(keys, first, common.value, light, percent)],
-                    ["doc_id", "n_shingles", "set_a", "set_b", "prefix", "subsets"])
+                    ["doc_id", "n_shingles", "set_a", "set_b", "prefix", "subsets", "parity"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(sketch, SKETCH_SCHEMA)
 
@@ -168,7 +171,28 @@ def listing(keys: np.ndarray, first: np.ndarray, common: np.ndarray, light: int,
     subsets = [subset_keys(value[first[r]:first[r + 1]], light, percent) if 0 < counts[r] <= light else [] for r in range(len(counts))]
     return [pa.array(counts.astype(np.int64)), pa.array(sums[0]), pa.array(sums[1]),
             pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(ordered[take])),
-            pa.array(subsets, pa.list_(pa.int64()))]
+            pa.array(subsets, pa.list_(pa.int64())), parity_bitmaps(value, counts)]
+
+
+def parity_bitmaps(value: np.ndarray, counts: np.ndarray) -> pa.Array:
+    """For each set, whether an odd number of its shingles falls into each of some cells.
+
+    Where two bitmaps differ, at least one shingle is in one set only, so the number of such
+    bits never exceeds the number of shingles that the sets do not share.
+    """
+    cells = 64 * PARITY_LONGS
+    cell = np.repeat(np.arange(len(counts)) * cells, counts) + (mix(value) % np.uint64(cells)).astype(np.int64)
+    odd = (np.bincount(cell, minlength=len(counts) * cells) & 1).astype(bool)
+    return pa.ListArray.from_arrays(pa.array(np.arange(len(counts) + 1, dtype=np.int32) * PARITY_LONGS),
+                                    pa.array(np.packbits(odd, bitorder="little").view(np.int64)))
+
+
+def may_link(x: str, y: str, percent: int) -> Column:
+    """Whether sizes, places in a shared list and parity bitmaps allow a link; never wrongly false."""
+    apart = f"({x}.n + {y}.n - 2 * ceil({percent} * ({x}.n + {y}.n) / {100 + percent}))"
+    differ = " + ".join(f"bit_count({x}.parity[{i}] ^ {y}.parity[{i}])" for i in range(PARITY_LONGS))
+    return F.expr(f"100 * least({x}.n, {y}.n) >= {percent} * greatest({x}.n, {y}.n) "
+                  f"and {x}.place + {y}.place <= {apart} and {differ} <= {apart}")
 
 
 def subset_keys(values: np.ndarray, light: int, percent: int) -> list[int]:
@@ -183,7 +207,10 @@ def subset_keys(values: np.ndarray, light: int, percent: int) -> list[int]:
 
 def verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose texts are similar enough."""
-    texts = docs.select(F.col("doc_id").cast("long").alias("_id"), "text")
+    residue = F.pmod(F.xxhash64("_id"), F.lit(RESIDUES))
+    wanted = (pairs.select(F.explode(F.array("a", "b")).alias("_id")).select(residue.alias("_residue")).distinct())
+    texts = (docs.select(F.col("doc_id").cast("long").alias("_id"), "text").withColumn("_residue", residue)
+             .join(F.broadcast(wanted), "_residue", "left_semi").drop("_residue"))
     both = (pairs.join(texts.withColumnsRenamed({"_id": "a", "text": "text_a"}), "a")
             .join(texts.withColumnsRenamed({"_id": "b", "text": "text_b"}), "b").select("a", "b", "text_a", "text_b"))
 
@@ -224,39 +251,39 @@ def link_components(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = P
     sketches(docs, size, percent).write.parquet(f"{folder}/sketches")
     stored = spark.read.parquet(f"{folder}/sketches")
     sets = (stored.where("n_shingles > 0").groupBy("set_a", "set_b")
-            .agg(F.min_by(F.struct("doc_id", "n_shingles", "prefix", "subsets"), "doc_id").alias("s"))
-            .select("s.doc_id", "s.n_shingles", "s.prefix", "s.subsets"))
-
+            .agg(F.min_by(F.struct("doc_id", "n_shingles", "prefix"), "doc_id").alias("s"))
+            .select("s.doc_id", "s.n_shingles", "s.prefix"))
     lists = sets.select("doc_id", F.col("n_shingles").cast("int").alias("n"), F.posexplode("prefix").alias("place", "shingle"))
     lists = lists.withColumn("members", F.count(F.lit(1)).over(Window.partitionBy("shingle"))).where("members > 1")
-    lists.write.parquet(f"{folder}/lists")
+    lists.write.parquet(f"{folder}/shared")
+    lists = spark.read.parquet(f"{folder}/shared")
+    # The most typical member of a list has the largest part of its own lists in common with others.
+    typical = lists.groupBy("doc_id").agg((F.count(F.lit(1)) / F.first("n")).alias("typical"))
+    lists.join(typical, "doc_id").join(stored.select("doc_id", "parity"), "doc_id").write.parquet(f"{folder}/lists")
     lists = spark.read.parquet(f"{folder}/lists")
 
     keys = stored.where(F.size("subsets") > 0).select("doc_id", F.explode("subsets").alias("key"))
     light = keys.join(keys.groupBy("key").agg(F.min("doc_id").alias("a")), "key").where("a <> doc_id").select("a", F.col("doc_id").alias("b"))
 
-    # The most typical member of a list has the largest part of its own lists in common with others.
-    typical = lists.groupBy("doc_id").agg((F.count(F.lit(1)) / F.first("n")).alias("typical"))
-    ranked = lists.join(typical, "doc_id")
-    centres = ranked.groupBy("shingle").agg(F.max_by("doc_id", F.struct("typical", "doc_id")).alias("a"))
-    stars = lists.join(centres, "shingle").where("a <> doc_id")
-    pairs = stars.select(F.least("a", "doc_id").alias("a"), F.greatest("a", "doc_id").alias("b")).distinct()
+    centre = F.max_by(F.struct("doc_id", "n", "place", "parity"), F.struct("typical", "doc_id")).alias("c")
+    stars = lists.alias("x").join(lists.groupBy("shingle").agg(centre), "shingle").where(
+        (F.col("c.doc_id") != F.col("x.doc_id")) & may_link("c", "x", percent))
+    (stars.select(F.least("c.doc_id", "x.doc_id").alias("a"), F.greatest("c.doc_id", "x.doc_id").alias("b")).distinct()
+     .write.parquet(f"{folder}/pairs"))
+    pairs = spark.read.parquet(f"{folder}/pairs")
     verified(pairs, docs, size, percent).union(light.distinct()).write.parquet(f"{folder}/links")
     links = spark.read.parquet(f"{folder}/links")
 
     found = connected_components(links)
     placed = lists.join(found, lists.doc_id == found.node, "left").select(
-        "shingle", "doc_id", "n", "place", F.coalesce("component", "doc_id").alias("component"))
+        "shingle", "doc_id", "n", "place", "parity", F.coalesce("component", "doc_id").alias("component"))
     split = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
     open_lists = placed.join(split.select("shingle"), "shingle", "left_semi")
-    one, two = open_lists.alias("x"), open_lists.alias("y")
-    most_apart = F.expr(f"x.n + y.n - 2 * ceil({percent} * (x.n + y.n) / {100 + percent})")
-    rest = (one.join(two, "shingle")
-            .where("x.doc_id < y.doc_id and x.component <> y.component")
-            .where(f"100 * least(x.n, y.n) >= {percent} * greatest(x.n, y.n)")
-            .where(F.col("x.place") + F.col("y.place") <= most_apart)
+    rest = (open_lists.alias("x").join(open_lists.alias("y"), "shingle")
+            .where(F.expr("x.doc_id < y.doc_id and x.component <> y.component") & may_link("x", "y", percent))
             .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct().join(pairs, ["a", "b"], "left_anti"))
-    verified(rest, docs, size, percent).write.parquet(f"{folder}/more_links")
+    rest.write.parquet(f"{folder}/more_pairs")
+    verified(spark.read.parquet(f"{folder}/more_pairs"), docs, size, percent).write.parquet(f"{folder}/more_links")
     more = spark.read.parquet(f"{folder}/more_links")
     if not more.isEmpty():
         found = connected_components(links.union(more))
