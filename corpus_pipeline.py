@@ -11,11 +11,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import exact_dedup, jaccard_join, mixing, packing
+from starmart.llm import exact_dedup, jaccard_join, language_id, mixing, packing
 from starmart.llm.textbytes import read_documents
 from starmart.sources.workspace import fresh_dir
 
 
+MIN_LANGUAGE_SCORE = 0.3   # below this no language stands out
+
+
+def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents whose language can be told; those without text or letters go."""
+    found = language_id.identify_languages(docs, language_id.known_languages(docs))
+    known = found.where((F.col("lang_pred") != language_id.UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE))
+    return docs.join(known.select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+
+
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of equal texts."""
     kept = exact_dedup.mark_duplicates(docs).where("kept").select("doc_id")
@@ -42,6 +52,7 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 STAGES = [
+    ("language_id", keep_known_languages),
     ("exact_dedup", drop_copies),
     ("near_dedup", drop_near_copies),
     ("mixing", mix_by_source),
