@@ -24,7 +24,8 @@ def company_key(c: str = "production_company") -> F.Column:
     no_paren = F.regexp_replace(base, r"\s*[\(\[][^\)\]]*[\)\]]\s*$", "")
     words = match_key(no_paren)
     legal = "|".join(LEGAL_FORMS)
-    return F.trim(F.regexp_replace(words, rf"(\s+({legal}))+$", ""))
+    key = F.trim(F.regexp_replace(words, rf"(\s+({legal}))+$", ""))
+    return F.when(key == "", F.trim(base)).otherwise(key)  # names of signs alone, such as "???"
 
 
 def company_variant_clusters(details: DataFrame) -> DataFrame:

@@ -9,9 +9,12 @@ recomputes one round.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.operators.components import connected_components
 from starmart.operators.skew import ROWS_PER_SPLIT, salted_join
 
 
@@ -21,32 +24,19 @@ def costar_edges(actors: DataFrame, movie_roles: DataFrame) -> DataFrame:
             .join(actors.select("actor_id"), "actor_id", "left_semi").distinct())
 
 
-def costar_components(actors: DataFrame, movie_roles: DataFrame, max_rounds: int = 200,
+def costar_components(actors: DataFrame, movie_roles: DataFrame,
                       rows_per_split: int = ROWS_PER_SPLIT) -> DataFrame:
     """Each actor's component id: the smallest actor id connected to it through shared films.
 
-    Minimum-label propagation over the bipartite graph: every round, each film takes
-    the smallest label of its cast and each actor the smallest label of its films.
-    The minimums are partial aggregates and both joins are salted (on films with huge
-    casts and on actors with huge careers), so no task holds a whole hot key.
+    Linking every actor of a film to the film's first actor connects the whole cast with one
+    edge each. Chains of any length are followed to their end.
     """
     edges = costar_edges(actors, movie_roles).checkpoint()
-    labels = actors.select("actor_id", F.col("actor_id").alias("component_id")).checkpoint()
-    for _ in range(max_rounds):
-        film_label = (salted_join(edges, labels, ["actor_id"], "inner", rows_per_split)
-                      .groupBy("movie_id").agg(F.min("component_id").alias("_film_label")))
-        proposed = (salted_join(edges, film_label, ["movie_id"], "inner", rows_per_split)
-                    .groupBy("actor_id").agg(F.min("_film_label").alias("_proposed")))
-        updated = (labels.join(proposed, "actor_id", "left")
-                   .select("actor_id", F.least("component_id", F.coalesce("_proposed", "component_id"))
-                           .alias("component_id"),
-                           (F.col("_proposed") < F.col("component_id")).alias("_changed")))
-        updated = updated.checkpoint()
-        changed = updated.where(F.col("_changed")).limit(1).count()
-        labels = updated.select("actor_id", "component_id")
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"co-star components did not converge in {max_rounds} rounds")
+    first = edges.groupBy("movie_id").agg(F.min("actor_id").alias("_first"))
+    links = salted_join(edges, first, ["movie_id"], "inner", rows_per_split)
+    found = connected_components(links, "actor_id", "_first")
+    return (actors.select("actor_id").join(found, F.col("actor_id") == F.col("node"), "left")
+            .select("actor_id", F.coalesce("component", "actor_id").alias("component_id")))
 
 
 def most_prolific_actor(actors: DataFrame, edges: DataFrame):
@@ -59,7 +49,7 @@ def most_prolific_actor(actors: DataFrame, edges: DataFrame):
 
 
 def actor_separation(actors: DataFrame, movie_roles: DataFrame, source_actor=None,
-                     max_rounds: int = 1000, rows_per_split: int = ROWS_PER_SPLIT) -> DataFrame:
+                     rows_per_split: int = ROWS_PER_SPLIT) -> DataFrame:
     """Fewest shared-film links from the source actor (default: the most prolific) to each
     reachable actor, by breadth-first search one level per round."""
     spark = actors.sparkSession
@@ -71,7 +61,7 @@ def actor_separation(actors: DataFrame, movie_roles: DataFrame, source_actor=Non
     reached = spark.createDataFrame([(int(source), 0)], schema)
     frontier = reached.select("actor_id")
     seen_films = spark.createDataFrame([], "movie_id long")
-    for level in range(1, max_rounds + 1):
+    for level in count(1):
         films = (salted_join(edges, frontier, ["actor_id"], "inner", rows_per_split)
                  .select("movie_id").distinct()
                  .join(seen_films, "movie_id", "left_anti")).checkpoint()
@@ -82,4 +72,3 @@ def actor_separation(actors: DataFrame, movie_roles: DataFrame, source_actor=Non
                     .select("actor_id").distinct()
                     .join(reached.select("actor_id"), "actor_id", "left_anti")).checkpoint()
         reached = reached.unionByName(frontier.withColumn("distance", F.lit(level))).checkpoint()
-    raise RuntimeError(f"separation search did not finish in {max_rounds} rounds")

@@ -27,9 +27,14 @@ from starmart.functions.text import split_list
 
 
 def is_held_out(title_id: str = "title_id", test_modulus: int = 5) -> F.Column:
-    """True for titles whose id digits, read as a number, are divisible by ``test_modulus``."""
-    digits = F.regexp_replace(F.col(title_id), "[^0-9]", "").try_cast("decimal(38,0)")
-    return (digits % F.lit(test_modulus)) == 0
+    """True for titles whose id digits, read as a number, are divisible by ``test_modulus``.
+
+    An id without digits is not held out.
+    """
+    digits = F.regexp_replace(F.col(title_id), "[^0-9]", "")
+    if 10 ** 38 % test_modulus == 0:  # then the last digits decide
+        digits = F.right(digits, F.lit(38))
+    return F.coalesce((digits.try_cast("decimal(38,0)") % F.lit(test_modulus)) == 0, F.lit(False))
 
 
 def _tokens(col: str) -> F.Column:
@@ -63,7 +68,7 @@ def mean_vote_regression(details_now: DataFrame, ratings_now: DataFrame,
                     is_held_out("title_id", test_modulus).alias("_test")))
     train = examples.where(~F.col("_test"))
     test = examples.where(F.col("_test"))
-    vectorizers = [CountVectorizer(inputCol=c, outputCol=f"v_{c}", minDF=5.0, vocabSize=200)
+    vectorizers = [CountVectorizer(inputCol=c, outputCol=f"v_{c}", minDF=1.0, vocabSize=1 << 18)
                    for c in ("t_genre", "t_country", "t_language")]
     assembler = VectorAssembler(
         inputCols=["f_votes", "f_users", "f_critics", "f_duration", "f_metascore",

@@ -273,7 +273,7 @@ def genre_trend_all(star, grain: str = "movie") -> DataFrame:
 
 def _exploded_weight(col: str) -> F.Column:
     """How many rows splitting ``col`` at commas gives (1 for NULL, as explode_outer does)."""
-    return F.coalesce(F.size(F.split(F.col(col), ",", -1)).cast("long"), F.lit(1))
+    return F.coalesce(F.array_size(F.split(F.col(col), ",", -1)).cast("long"), F.lit(1))
 
 
 def notable_companies_normalized(details_now, ratings_now, more_than: int = 10) -> DataFrame:
@@ -288,7 +288,7 @@ def notable_companies_normalized(details_now, ratings_now, more_than: int = 10)
     avg_votes = weighted.agg(
         (F.sum(F.col("votes") * F.col("_w"))
          / F.sum(F.when(F.col("votes").isNotNull(), F.col("_w")))).alias("a")).scalar()
-    avg_mean = ratings_now.agg(F.avg("mean_vote")).scalar()
+    avg_mean = ratings_now.agg(F.avg(F.col("mean_vote").cast("double"))).scalar()
     liked = ratings_now.where(F.col("mean_vote") > avg_mean).select("title_id")
     rows = weighted.where(F.col("votes") > avg_votes).join(liked, "title_id", "left_semi")
     out = rows.groupBy("production_company").agg(F.sum("_w").cast("long").alias("num_movies"))
@@ -302,7 +302,7 @@ def notable_companies_star(star, more_than: int = 10, grain: str = "fact") -> Da
     The vote threshold is the average ``total_num_votes`` over fact rows with a rating
     and a genre (fact grain) or over their distinct (film, genre, rating) (movie grain).
     """
-    avg_rank = star.movies.agg(F.avg("rank")).scalar()
+    avg_rank = star.movies.agg(F.avg(F.col("rank").cast("double"))).scalar()
     candidates = (star.movies.where(F.col("production_company").isNotNull()
                                     & (F.col("rank") > avg_rank))
                   .select("movie_id", "production_company").distinct())

@@ -13,13 +13,14 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+from starmart.schemas import SOURCE_SCHEMAS
 from starmart.operators.load import read_star, warehouse_load
 from starmart.operators.warehouse import Star
 from starmart.sources.tables import Sources, load_sources
 from starmart.sources.workspace import work_dir
 
 _LOCK = threading.Lock()
-_LOADED: dict[tuple[int, str], str] = {}
+_LOADED: dict[tuple[int, str, frozenset], str] = {}
 
 
 def sources(spark: SparkSession, source_dir: str) -> Sources:
@@ -34,9 +35,21 @@ def warehouse_location(spark: SparkSession) -> str:
     return work_dir(spark, "warehouse")
 
 
+def source_state(spark: SparkSession, source_dir: str) -> frozenset:
+    """Path, size and time of each file of the source tables, which change when the data does."""
+    state = set()
+    for name in SOURCE_SCHEMAS:
+        path = spark._jvm.org.apache.hadoop.fs.Path(f"{source_dir.rstrip('/')}/{name}.parquet")
+        files = path.getFileSystem(spark._jsc.hadoopConfiguration()).listFiles(path, True)
+        while files.hasNext():
+            file = files.next()
+            state.add((file.getPath().toString(), file.getLen(), file.getModificationTime()))
+    return frozenset(state)
+
+
 def loaded_star(spark: SparkSession, source_dir: str) -> tuple[str, Star]:
-    """The star schema of ``source_dir``, loading it on first use in this session."""
-    key = (id(spark.sparkContext), source_dir.rstrip("/"))
+    """The star schema of ``source_dir``, loading it on first use and after a change of its files."""
+    key = (id(spark.sparkContext), source_dir.rstrip("/"), source_state(spark, source_dir))
     with _LOCK:
         database = _LOADED.get(key)
         if database is None or not spark.catalog.databaseExists(database):

@@ -20,18 +20,26 @@ def _raw_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
             for name in SOURCE_SCHEMAS}
 
 
+def _feed(spark: SparkSession, source_dir: str, name: str, schema) -> DataFrame:
+    """One source table as a stream of its files, whether it is stored as one file or as a folder.
+
+    The bracket makes the path a pattern, which a stream accepts for a single file too.
+    """
+    return feeds.read_feed(spark, f"{source_dir.rstrip('/')}/{name}.parque[t]", schema, max_files_per_trigger=1)
+
+
 def csv_roundtrip(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the title feed as a headed CSV folder and read it back with its declared schema."""
     out = fresh_dir(spark, "csv", "title_details")
     csv_sink(sources(spark, source_dir).title_details, out)
-    return csv_scan(spark, out, TITLE_DETAILS)
+    return csv_scan(spark, out, TITLE_DETAILS, multi_line=True)
 
 
 def supplementary_preprocess(spark: SparkSession, source_dir: str) -> DataFrame:
     """Normalize dates and explode country and genre lists of the raw feed into a CSV folder."""
     out = fresh_dir(spark, "csv", "title_details_preprocessed")
     csv_sink(cleaning.preprocess_supplementary(sources(spark, source_dir).title_details), out)
-    return csv_scan(spark, out, TITLE_DETAILS)
+    return csv_scan(spark, out, TITLE_DETAILS, multi_line=True)
 
 
 def schema_metadata(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -85,7 +93,7 @@ def dashboard_reports_refresh(spark: SparkSession, source_dir: str) -> DataFrame
 def details_stream_preprocess(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream the title feed through preprocessing into an append-only Parquet folder."""
     out, ck = fresh_dir(spark, "streams", "preprocessed"), fresh_dir(spark, "streams", "ck")
-    feed = feeds.read_feed(spark, source_dir, TITLE_DETAILS, "title_details.parquet", 1)
+    feed = _feed(spark, source_dir, "title_details", TITLE_DETAILS)
     feeds.preprocess_stream(feed, out, ck)
     return spark.read.schema(TITLE_DETAILS).parquet(out)
 
@@ -93,7 +101,7 @@ def details_stream_preprocess(spark: SparkSession, source_dir: str) -> DataFrame
 def title_feed_stream_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream the title feed, passing each (title, export) row on once."""
     out, ck = fresh_dir(spark, "streams", "deduplicated"), fresh_dir(spark, "streams", "ck")
-    feed = feeds.read_feed(spark, source_dir, TITLE_DETAILS, "title_details.parquet", 1)
+    feed = _feed(spark, source_dir, "title_details", TITLE_DETAILS)
     feeds.dedup_stream(feed, out, ck)
     return spark.read.schema(TITLE_DETAILS).parquet(out)
 
@@ -103,7 +111,7 @@ def ratings_stream_latest(spark: SparkSession, source_dir: str) -> DataFrame:
     location = warehouse_location(spark)
     db = new_database_name("ratings_live")
     ensure_database(spark, db, f"{location}/{db}.db")
-    feed = feeds.read_feed(spark, source_dir, TITLE_RATINGS, "title_ratings.parquet", 1)
+    feed = _feed(spark, source_dir, "title_ratings", TITLE_RATINGS)
     feeds.latest_stream(feed, f"{db}.current", f"{location}/{db}.db/current",
                         fresh_dir(spark, "streams", "ck"))
     return spark.table(f"{db}.current").drop(BUCKET)
@@ -114,7 +122,7 @@ def ratings_stream_daily_counts(spark: SparkSession, source_dir: str) -> DataFra
     location = warehouse_location(spark)
     db = new_database_name("ratings_daily")
     ensure_database(spark, db, f"{location}/{db}.db")
-    feed = feeds.read_feed(spark, source_dir, TITLE_RATINGS, "title_ratings.parquet", 1)
+    feed = _feed(spark, source_dir, "title_ratings", TITLE_RATINGS)
     feeds.daily_counts_stream(feed, f"{db}.daily", f"{location}/{db}.db/daily",
                               fresh_dir(spark, "streams", "ck"))
     return spark.table(f"{db}.daily").orderBy("day")

@@ -82,9 +82,12 @@ def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None,
     return reader.schema(schema).csv(path)
 
 
-def csv_sink(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write a headed CSV folder, one file per task, with no index column."""
-    df.write.mode(mode).options(**CSV_WRITE_OPTIONS).csv(path)
+def csv_sink(df: DataFrame, path: str, mode: str = "errorifexists", rows_per_file: int = 500_000) -> None:
+    """Write a headed CSV folder with no index column.
+
+    Files stay small, because one with line breaks inside its values is read by a single task.
+    """
+    df.write.mode(mode).option("maxRecordsPerFile", rows_per_file).options(**CSV_WRITE_OPTIONS).csv(path)
 
 
 def table_scan(spark: SparkSession, name: str) -> DataFrame:
