@@ -196,12 +196,16 @@ def may_link(x: str, y: str, percent: int) -> Column:
 
 
 def subset_keys(values: np.ndarray, light: int, percent: int) -> list[int]:
-    """A key for each subset by which a light set can link to another light set."""
+    """A key for each subset by which a light set can link to another light set.
+
+    Odd keys are for partners of another size; two sets of one size may share one without a link.
+    """
     n, out = len(values), []
     for m, shared in subset_partners(n, light, percent):
         sizes = np.uint64((min(n, m) << 32) | (max(n, m) << 16) | shared)
         chosen = np.array(list(combinations(range(n), shared)))
-        out.append(mix(mix(values)[chosen].sum(axis=1, dtype=np.uint64) + mix(np.array([sizes]))))
+        key = mix(mix(values)[chosen].sum(axis=1, dtype=np.uint64) + mix(np.array([sizes])))
+        out.append(key & ~np.uint64(1) | np.uint64(n != m))
     return np.concatenate(out).view(np.int64).tolist() if out else []
 
 
@@ -262,8 +266,11 @@ def link_components(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = P
     lists.join(typical, "doc_id").join(stored.select("doc_id", "parity"), "doc_id").write.parquet(f"{folder}/lists")
     lists = spark.read.parquet(f"{folder}/lists")
 
-    keys = stored.where(F.size("subsets") > 0).select("doc_id", F.explode("subsets").alias("key"))
-    light = keys.join(keys.groupBy("key").agg(F.min("doc_id").alias("a")), "key").where("a <> doc_id").select("a", F.col("doc_id").alias("b"))
+    keys = stored.where(F.size("subsets") > 0).select("doc_id", "n_shingles", F.explode("subsets").alias("key"))
+    # All sets of one size link to all of the other, so joining them to the first keeps the component.
+    linked = (keys.groupBy("key").agg(F.min("doc_id").alias("a"), F.min("n_shingles").alias("low"), F.max("n_shingles").alias("high"))
+              .where("key % 2 = 0 or low < high").select("key", "a"))
+    light = keys.join(linked, "key").where("a <> doc_id").select("a", F.col("doc_id").alias("b"))
 
     centre = F.max_by(F.struct("doc_id", "n", "place", "parity"), F.struct("typical", "doc_id")).alias("c")
     stars = lists.alias("x").join(lists.groupBy("shingle").agg(centre), "shingle").where(

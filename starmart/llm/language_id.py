@@ -23,7 +23,7 @@ HIDDEN = 8
 SAMPLE_PER_LANGUAGE = 400   # documents of each language that training reads at most
 UNDETERMINED = "und"
 FOLDS, HELD_OUT = 4, 2
-WINDOWS = 4096              # windows that run through the network at once
+WINDOWS = 1024              # windows that run through the network at once
 
 
 def byte_windows(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

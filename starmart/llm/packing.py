@@ -116,7 +116,7 @@ class Packer:
             start += whole
         if start < total:
             if not self.free:
-                yield from self._fill()
+                yield from self._emit(self._choose())
             self._wait((doc_id, start, ids[start:], None if loss is None else loss[start:], total))
 
     def _wait(self, item: tuple) -> None:
@@ -130,7 +130,8 @@ class Packer:
         self.free.append(slot)
         return item
 
-    def _fill(self) -> Iterator[tuple]:
+    def _choose(self) -> list[tuple]:
+        """The examples of the next sequence."""
         room, chosen = self.limits.copy(), []
         while room[0] >= 1 and room[1] >= 1:
             waits = self.size[:, 1] > 0
@@ -150,14 +151,14 @@ class Packer:
                 need = np.array([len(item[2]), 1, len(item[2]) if item[3] is None else item[3].sum()])
             chosen.append(item)
             room -= need
-        yield from self._emit(chosen)
+        return chosen
 
     @staticmethod
     def _cut(item: tuple, room: np.ndarray) -> tuple:
         doc_id, start, ids, loss, total = item
         at = int(min(room[0], len(ids)))
         if loss is None:
-            at = min(at, int(room[2]))
+            at = int(min(at, room[2]))
         else:
             at = min(at, int(np.searchsorted(np.cumsum(loss), room[2], "right")))
         if at == 0:
@@ -174,29 +175,26 @@ class Packer:
         self.sequence += bool(items)
 
     def finish(self) -> Iterator[tuple]:
-        """Pack what waits; a last sequence that stays short is cut at powers of two."""
+        """Pack what waits; a sequence that stays short is cut at powers of two."""
         while len(self.free) < WAITING:
-            pieces = list(self._fill())
-            filled = sum(p[2] for p in pieces)
-            if filled == self.limits[0] or not pieces:
-                yield from pieces
-                continue
-            self.sequence -= 1
-            yield from self._halve(pieces, filled)
-
-    def _halve(self, pieces: list[tuple], filled: int) -> Iterator[tuple]:
-        sizes = [1 << b for b in range(filled.bit_length() - 1, -1, -1) if filled >> b & 1]
-        room, offset = sizes.pop(0), 0
-        for doc_id, start, length, ids, total, _, _, loss in pieces:
-            at = 0
-            while at < length:
-                n = min(length - at, room - offset)
-                yield (doc_id, start + at, n, ids[4 * at:4 * (at + n)], total, self.sequence, offset,
-                       loss if n == length else n)
-                at, offset = at + n, offset + n
-                if offset == room:
-                    self.sequence += 1
-                    room, offset = (sizes.pop(0) if sizes else 0), 0
+            items = self._choose()
+            filled = sum(len(i[2]) for i in items)
+            if not items:
+                raise ValueError("the limits leave no room for any token")
+            for size in [int(self.limits[0])] if filled == self.limits[0] else binary_parts(filled):
+                part, room = [], size
+                while room:
+                    taken, rest = self._cut(items.pop(0), np.array([room, 1, np.inf]))
+                    part.append(taken)
+                    room -= len(taken[2])
+                    if rest:
+                        items.insert(0, rest)
+                yield from self._emit(part)
+
+
+def binary_parts(n: int) -> list[int]:
+    """The powers of two that add up to n, largest first."""
+    return [1 << b for b in range(n.bit_length() - 1, -1, -1) if n >> b & 1]
 
 
 def pack_documents(docs: DataFrame, vocabulary: str, tokens: int = SEQUENCE_TOKENS,

@@ -48,6 +48,8 @@ class Block:
 
 def blocks(texts: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[Block]:
     """Split a text column into blocks of about ``limit`` bytes; NULL counts as empty."""
+    if not len(texts):
+        return
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
     raw = texts.buffers()[2]
