@@ -39,6 +39,11 @@ def byte_windows(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return window, length, row
 
 
+def steps_first(window: np.ndarray) -> np.ndarray:
+    """Windows turned to steps x windows, as positions in the input table."""
+    return np.ascontiguousarray(window.T, np.intp)
+
+
 @dataclass
 class ByteNetwork:
     """Two gated recurrent layers, index 0 forwards and 1 backwards, and a shared output layer."""
@@ -48,58 +53,75 @@ class ByteNetwork:
 
     def start(self, rng: np.random.Generator) -> None:
         h, n = HIDDEN, len(self.languages)
-        shapes = {"input": (2, 256, 3 * h), "state": (2, h, 3 * h), "output": (2 * h, n), "bias": (n,)}
+        shapes = {"input": (2, 3 * h, 256), "state": (2, 3 * h, h), "output": (n, 2 * h), "bias": (n, 1)}
         self.parameters = {k: rng.normal(0, 0.3, s).astype(np.float32) for k, s in shapes.items()}
 
-    def forward(self, window: np.ndarray, keep: list | None = None) -> np.ndarray:
-        """States of all steps (steps x windows x 2 HIDDEN); ``keep`` gathers what training needs."""
-        h, steps = HIDDEN, window.shape[1]
-        states = np.empty((steps, len(window), 2 * h), np.float32)
-        by_step = np.ascontiguousarray(window.T)
+    def forward(self, by_step: np.ndarray, keep: list | None = None) -> np.ndarray:
+        """States of all steps (steps x 2 HIDDEN x windows) for bytes of shape steps x windows.
+
+        ``keep`` gathers what training needs. Windows lie along the last axis, so every operation
+        runs over contiguous memory.
+        """
+        h, (steps, windows) = HIDDEN, by_step.shape
+        states = np.empty((steps, 2 * h, windows), np.float32)
+        half = np.float32(0.5)
         for way in (0, 1):
             table, inner = self.parameters["input"][way], self.parameters["state"][way]
-            state = np.zeros((len(window), h), np.float32)
+            state = np.zeros((h, windows), np.float32)
             for t in range(steps) if way == 0 else range(steps - 1, -1, -1):
-                x, carried = table[by_step[t]], state @ inner
-                gates = np.tanh((x[:, :2 * h] + carried[:, :2 * h]) * np.float32(0.5))
-                gates *= np.float32(0.5)
-                gates += np.float32(0.5)
-                stay, reset = gates[:, :h], gates[:, h:]
-                new = np.tanh(x[:, 2 * h:] + reset * carried[:, 2 * h:])
+                x, carried = np.take(table, by_step[t], axis=1, mode="clip"), inner @ state
+                gates, new = x[:2 * h], x[2 * h:]
+                gates += carried[:2 * h]
+                gates *= half
+                np.tanh(gates, out=gates)
+                gates *= half
+                gates += half
+                stay, reset = gates[:h], gates[h:]
+                new += reset * carried[2 * h:]
+                np.tanh(new, out=new)
                 if keep is not None:
-                    keep.append((way, t, state, stay, reset, carried[:, 2 * h:], new))
-                state = new + stay * (state - new)
-                states[t, :, way * h:(way + 1) * h] = state
+                    keep.append((way, t, state, stay, reset, carried[2 * h:], new))
+                state = state - new
+                state *= stay
+                state += new
+                states[t, way * h:(way + 1) * h] = state
         return states
 
     def probabilities(self, states: np.ndarray) -> np.ndarray:
-        """For each step and window, the probability of each language."""
-        out = states.reshape(-1, states.shape[2]) @ self.parameters["output"] + self.parameters["bias"]
-        out = np.exp(out - out.max(axis=1, keepdims=True))
+        """The probability of each language at each step (steps x languages x windows)."""
+        out = self.parameters["output"] @ states
+        out += self.parameters["bias"]
+        out -= out.max(axis=1, keepdims=True)
+        np.exp(out, out=out)
         out /= out.sum(axis=1, keepdims=True)
-        return out.reshape(*states.shape[:2], -1)
+        return out
 
     def gradients(self, window: np.ndarray, length: np.ndarray, label: np.ndarray) -> dict[str, np.ndarray]:
         """Of the mean cross-entropy over all bytes, by backpropagation through time."""
         h, kept = HIDDEN, []
-        states = self.forward(window, kept)
+        by_step = steps_first(window)
+        states = self.forward(by_step, kept)
         error = self.probabilities(states)
-        error[:, np.arange(len(label)), label] -= 1
-        error *= (np.arange(window.shape[1])[:, None] < length)[:, :, None] / length.sum()
-        error = error.astype(np.float32)
+        error[:, label, np.arange(len(label))] -= 1
+        error *= ((np.arange(len(by_step))[:, None] < length) / np.float32(length.sum())).astype(np.float32)[:, None]
         grads = {k: np.zeros_like(v) for k, v in self.parameters.items()}
-        grads["output"] = np.tensordot(states, error, ((0, 1), (0, 1)))
-        grads["bias"] = error.sum(axis=(0, 1))
-        back = error @ self.parameters["output"].T
-        flow = np.zeros((2, len(window), h), np.float32)
+        grads["output"] = (error @ states.transpose(0, 2, 1)).sum(axis=0)
+        grads["bias"] = error.sum(axis=(0, 2))[:, None]
+        back = self.parameters["output"].T @ error
+        flow = np.zeros((2, h, len(window)), np.float32)
+        at_input = np.empty((2, 3 * h, *by_step.shape), np.float32)
         for way, t, before, stay, reset, carried, new in reversed(kept):
-            d = flow[way] + back[t, :, way * h:(way + 1) * h]
+            d = flow[way] + back[t, way * h:(way + 1) * h]
             d_new = d * (1 - stay) * (1 - new * new)
-            d_gates = np.concatenate((d * (before - new) * stay * (1 - stay), d_new * carried * reset * (1 - reset)), axis=1)
-            d_carried = np.concatenate((d_gates, d_new * reset), axis=1)
-            np.add.at(grads["input"][way], window[:, t], np.concatenate((d_gates, d_new), axis=1))
-            grads["state"][way] += before.T @ d_carried
-            flow[way] = d * stay + d_carried @ self.parameters["state"][way].T
+            d_gates = np.concatenate((d * (before - new) * stay * (1 - stay), d_new * carried * reset * (1 - reset)))
+            d_carried = np.concatenate((d_gates, d_new * reset))
+            at_input[way, :2 * h, t], at_input[way, 2 * h:, t] = d_gates, d_new
+            grads["state"][way] += d_carried @ before.T
+            flow[way] = d * stay + self.parameters["state"][way].T @ d_carried
+        seen = by_step.ravel()
+        for way in (0, 1):
+            for i, d in enumerate(at_input[way]):
+                grads["input"][way, i] = np.bincount(seen, d.ravel(), 256)
         return grads
 
     def documents(self, block: Block) -> np.ndarray:
@@ -108,11 +130,10 @@ class ByteNetwork:
         total = np.zeros((block.rows, len(self.languages)))
         for at in range(0, len(row), WINDOWS):
             part = slice(at, at + WINDOWS)
-            chance = self.probabilities(self.forward(window[part]))
-            chance *= (np.arange(STEPS)[:, None] < length[part])[:, :, None]
-            summed = chance.sum(axis=0)
-            for i in range(len(self.languages)):
-                total[:, i] += np.bincount(row[part], summed[:, i], block.rows)
+            chance = self.probabilities(self.forward(steps_first(window[part])))
+            chance *= (np.arange(STEPS)[:, None] < length[part])[:, None]
+            for i, summed in enumerate(chance.sum(axis=0)):
+                total[:, i] += np.bincount(row[part], summed, block.rows)
         return total / np.maximum(1, np.diff(block.offsets))[:, None]
 
 
