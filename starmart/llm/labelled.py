@@ -20,13 +20,15 @@ def class_sample(docs: DataFrame, classes: DataFrame, per_class: int) -> DataFra
     ``classes`` has doc_id and label; NULL labels are left out. Returns doc_id, text, label and
     share, the number of documents of the class for each one sampled.
     """
-    by_class = Window.partitionBy("label")
-    ranked = (classes.where("label is not null")
-              .withColumn("_rank", F.row_number().over(by_class.orderBy(F.xxhash64("doc_id"), "doc_id"))))
-    picked = ranked.where(F.col("_rank") <= per_class).drop("_rank")
-    totals = classes.where("label is not null").groupBy("label").agg(F.count(F.lit(1)).alias("_all"))
-    picked = picked.join(totals, "label").withColumn(
-        "share", F.greatest(F.lit(1.0), F.col("_all") / F.lit(float(per_class)))).drop("_all")
+    known = classes.where("label is not null")
+    totals = known.groupBy("label").agg(F.count(F.lit(1)).alias("_all"))
+    order = F.xxhash64("doc_id")
+    place = order.cast("double") / F.lit(2.0 ** 64) + F.lit(0.5)  # of a hash among all, from 0 to 1
+    # The first hashes of a class lie near 0, so only about twice the rows wanted are ranked.
+    near = known.join(totals, "label").where(place * F.col("_all") <= 2.0 * per_class + 100.0)
+    ranked = near.withColumn("_rank", F.row_number().over(Window.partitionBy("label").orderBy(order, "doc_id")))
+    picked = ranked.where(F.col("_rank") <= per_class).withColumn(
+        "share", F.greatest(F.lit(1.0), F.col("_all") / F.lit(float(per_class)))).drop("_rank", "_all")
     return docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id")  # per_class rows a class
 
 

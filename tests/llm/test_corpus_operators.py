@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm import (exact_dedup, jaccard_join, language_id, mixing, packing, quality_rules, quality_votes,
                           substring_dedup, subword_lattice, toxicity)
+from starmart.llm.labelled import class_sample
 from starmart.llm.textbytes import RangeHash, blocks
 
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -184,3 +185,14 @@ def test_equal_bytes_have_equal_hashes():
     block = next(blocks(pa.array(["abcab", None, "cab"])))
     hashes = RangeHash(block.data)
     assert hashes.of(np.array([0, 3]), np.array([2, 5])).tolist().count(hashes.of(np.array([6]), np.array([8]))[0]) == 2
+
+
+def test_class_sample_takes_the_first_hashes_of_each_class(spark):
+    labels = spark.range(5000).selectExpr("id as doc_id", "case when id % 10 = 0 then 'rare' when id % 7 > 0 then 'common' end as label")
+    docs = spark.range(5000).selectExpr("id as doc_id", "'words' as text")
+    found = class_sample(docs, labels, 40).collect()
+    hashed = labels.where("label is not null").selectExpr("label", "doc_id", "xxhash64(doc_id) as h").collect()
+    for label in ("rare", "common"):
+        members = sorted((r.h, r.doc_id) for r in hashed if r.label == label)
+        assert {r.doc_id for r in found if r.label == label} == {d for _, d in members[:40]}
+        assert {r.share for r in found if r.label == label} == {len(members) / 40}
