@@ -25,7 +25,7 @@ def class_sample(docs: DataFrame, classes: DataFrame, per_class: int) -> DataFra
     order = F.xxhash64("doc_id")
     place = order.cast("double") / F.lit(2.0 ** 64) + F.lit(0.5)  # of a hash among all, from 0 to 1
     # The first hashes of a class lie near 0, so only about twice the rows wanted are ranked.
-    near = known.join(totals, "label").where(place * F.col("_all") <= 2.0 * per_class + 100.0)
+    near = known.join(F.broadcast(totals), "label").where(place * F.col("_all") <= 2.0 * per_class + 100.0)
     ranked = near.withColumn("_rank", F.row_number().over(Window.partitionBy("label").orderBy(order, "doc_id")))
     picked = ranked.where(F.col("_rank") <= per_class).withColumn(
         "share", F.greatest(F.lit(1.0), F.col("_all") / F.lit(float(per_class)))).drop("_rank", "_all")
