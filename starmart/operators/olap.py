@@ -58,6 +58,15 @@ def top_ranked(df: DataFrame, partition: list[str], score: str, n: int,
     return df.withColumn(rank_col, F.rank().over(w).cast("int")).where(F.col(rank_col) <= n)
 
 
+def top_with_ties(df: DataFrame, score: str, n: int) -> DataFrame:
+    """Rows whose ``score`` is at least the n-th largest one.
+
+    Only ``n`` scores meet in one task; the rows themselves, and all that tie at the cut, stay spread.
+    """
+    cut = df.select(score).orderBy(F.col(score).desc()).limit(n).agg(F.min(score)).scalar()
+    return df.where(F.col(score) >= cut)
+
+
 def numbered(df: DataFrame, partition: list[str], order: list[Column], n: int,
              col: str = "_row") -> DataFrame:
     """Rows numbered 1.. within each partition in ``order``; keep numbers up to ``n``."""

@@ -25,6 +25,7 @@ from starmart.operators.olap import (
     rollup_report,
     same_text,
     top_ranked,
+    top_with_ties,
     weighted_keys,
 )
 from starmart.operators.skew import ROWS_PER_SPLIT, salted_join
@@ -119,13 +120,13 @@ def top_actors_normalized(films, movies_genres, movie_roles, actors, genre: str
     genre_rows = (movies_genres.where(same_text("genre", genre))
                   .join(films.select("movie_id"), "movie_id", "left_semi")
                   .groupBy("movie_id").agg(F.count(F.lit(1)).alias("_g")))
-    credits = movie_roles.groupBy("movie_id", "actor_id").agg(F.count(F.lit(1)).alias("_c"))
+    credits = movie_roles.select("movie_id", "actor_id")
     joined = salted_join(credits, genre_rows, ["movie_id"], "inner", rows_per_split)
-    per_actor = joined.groupBy("actor_id").agg(F.sum(F.col("_c") * F.col("_g")).alias("_n"))
+    per_actor = joined.groupBy("actor_id").agg(F.sum("_g").alias("_n"))
     named = per_actor.join(actors.select("actor_id", "first_name", "last_name"), "actor_id")
     per_name = (named.groupBy(full_name("last_name", "first_name").alias("name"))
                 .agg(F.sum("_n").alias("num_roles")))
-    return top_ranked(per_name, [], "num_roles", n).select("name", "num_roles") \
+    return top_with_ties(per_name, "num_roles", n) \
         .orderBy(F.col("num_roles").desc(), F.col("name").asc_nulls_first())
 
 
@@ -149,7 +150,7 @@ def _per_name_pair(star, per_actor: DataFrame) -> DataFrame:
 def top_actors_star(star, genre: str = "Action", n: int = 15, grain: str = "fact") -> DataFrame:
     """Actors with the most fact rows (or distinct roles) in one genre; ties at the cut kept."""
     per_pair = _per_name_pair(star, _actor_counts(star, _genre_ids(star, genre), grain))
-    ranked = top_ranked(per_pair, [], "num_roles", n)
+    ranked = top_with_ties(per_pair, "num_roles", n)
     return (ranked.orderBy(F.col("num_roles").desc(), F.col("last_name").asc_nulls_first(),
                            F.col("first_name").asc_nulls_first())
             .select(full_name("last_name", "first_name").alias("name"), "num_roles"))

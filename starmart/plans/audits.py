@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.operators import approx, audits, companies, graph, history, learn, reports, warehouse
 from starmart.operators.load import details_now_table, ratings_now_table
 from starmart.operators.warehouse import FactInputs, fact_branches
-from starmart.plans.context import loaded_star, new_database_name, sources, warehouse_location
+from starmart.plans.context import linked_catalog, loaded_star, new_database_name, sources, warehouse_location
 from starmart.sources.tables import ensure_database
 
 
 def crosswalk_match_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    star = loaded_star(spark, source_dir)[1]
+    star = linked_catalog(spark, source_dir)[0]
     return audits.crosswalk_match_summary(sources(spark, source_dir).movies, star.crosswalk)
 
 
@@ -41,9 +41,9 @@ def genre_cooccurrence(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def demographic_vote_profile(spark: SparkSession, source_dir: str) -> DataFrame:
-    database, star = loaded_star(spark, source_dir)
+    star, _, ratings_now = linked_catalog(spark, source_dir)
     return audits.demographic_vote_profile(star.films, sources(spark, source_dir).movies_genres,
-                                           star.crosswalk, ratings_now_table(spark, database))
+                                           star.crosswalk, ratings_now)
 
 
 def duplicate_title_audit(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -97,9 +97,8 @@ def ratings_upsert_latest(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def movie_crosswalk_relaxed(spark: SparkSession, source_dir: str) -> DataFrame:
-    database, star = loaded_star(spark, source_dir)
-    return warehouse.movie_crosswalk_relaxed(star.films, details_now_table(spark, database),
-                                             star.crosswalk)
+    star, details_now, _ = linked_catalog(spark, source_dir)
+    return warehouse.movie_crosswalk_relaxed(star.films, details_now, star.crosswalk)
 
 
 def costar_components(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -118,20 +117,18 @@ def approx_distinct_actors_by_genre(spark: SparkSession, source_dir: str) -> Dat
 
 
 def approx_vote_quantiles_by_decade(spark: SparkSession, source_dir: str) -> DataFrame:
-    database, _ = loaded_star(spark, source_dir)
-    return approx.approx_vote_quantiles_by_decade(details_now_table(spark, database),
-                                                  ratings_now_table(spark, database))
+    _, details_now, ratings_now = linked_catalog(spark, source_dir)
+    return approx.approx_vote_quantiles_by_decade(details_now, ratings_now)
 
 
 def mean_vote_regression(spark: SparkSession, source_dir: str) -> DataFrame:
-    database, _ = loaded_star(spark, source_dir)
-    return learn.mean_vote_regression(details_now_table(spark, database),
-                                      ratings_now_table(spark, database))
+    _, details_now, ratings_now = linked_catalog(spark, source_dir)
+    return learn.mean_vote_regression(details_now, ratings_now)
 
 
 def genre_from_description(spark: SparkSession, source_dir: str) -> DataFrame:
-    database, _ = loaded_star(spark, source_dir)
-    return learn.genre_from_description(details_now_table(spark, database))
+    _, details_now, _ = linked_catalog(spark, source_dir)
+    return learn.genre_from_description(details_now)
 
 
 def company_variant_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -140,7 +137,6 @@ def company_variant_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def crosswalk_review(spark: SparkSession, source_dir: str) -> DataFrame:
     """Films the strict crosswalk leaves unmatched, with the titles the relaxed match offers."""
-    database, star = loaded_star(spark, source_dir)
-    details_now = details_now_table(spark, database)
+    star, details_now, _ = linked_catalog(spark, source_dir)
     relaxed = warehouse.movie_crosswalk_relaxed(star.films, details_now, star.crosswalk)
     return audits.crosswalk_review(star.films, details_now, star.crosswalk, relaxed)

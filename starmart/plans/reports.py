@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators import cleaning, reports, validation, warehouse
-from starmart.operators.load import details_now_table, ratings_now_table, warehouse_load
 from starmart.plans.context import (
+    WAREHOUSE_DATABASE,
+    linked_catalog,
+    load_star,
     loaded_star,
     new_database_name,
     sources,
@@ -85,50 +87,46 @@ def details_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- warehouse
 
-WAREHOUSE_DATABASE = "film_star"
-
-
 def warehouse_load_job(spark: SparkSession, source_dir: str,
                        database: str = WAREHOUSE_DATABASE) -> DataFrame:
     """Load the eight star tables into ``database`` and report their row counts.
 
-    Loading again into the same database replaces its tables.
+    Loading again into the same database replaces its tables. Reports read the default
+    database as long as it holds their source.
     """
-    report, _ = warehouse_load(spark, sources(spark, source_dir), database,
-                               warehouse_location(spark))
-    return report
+    return load_star(spark, source_dir, database)
 
 
 def movie_crosswalk(spark: SparkSession, source_dir: str) -> DataFrame:
-    return loaded_star(spark, source_dir)[1].crosswalk
+    return linked_catalog(spark, source_dir)[0].crosswalk
 
 
 def dim_movies(spark: SparkSession, source_dir: str) -> DataFrame:
-    return loaded_star(spark, source_dir)[1].movies
+    return linked_catalog(spark, source_dir)[0].movies
 
 
 def dim_directors(spark: SparkSession, source_dir: str) -> DataFrame:
-    return loaded_star(spark, source_dir)[1].directors
+    return linked_catalog(spark, source_dir)[0].directors
 
 
 def dim_actors(spark: SparkSession, source_dir: str) -> DataFrame:
-    return loaded_star(spark, source_dir)[1].actors
+    return linked_catalog(spark, source_dir)[0].actors
 
 
 def dim_roles(spark: SparkSession, source_dir: str) -> DataFrame:
-    return loaded_star(spark, source_dir)[1].roles
+    return linked_catalog(spark, source_dir)[0].roles
 
 
 def dim_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
-    return loaded_star(spark, source_dir)[1].ratings
+    return linked_catalog(spark, source_dir)[0].ratings
 
 
 def dim_genres(spark: SparkSession, source_dir: str) -> DataFrame:
-    return loaded_star(spark, source_dir)[1].genres
+    return linked_catalog(spark, source_dir)[0].genres
 
 
 def dim_countries(spark: SparkSession, source_dir: str) -> DataFrame:
-    return loaded_star(spark, source_dir)[1].countries
+    return linked_catalog(spark, source_dir)[0].countries
 
 
 def fact_table(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -137,7 +135,7 @@ def fact_table(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def surrogate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every natural key of the genre, country and rating dimensions with its surrogate id."""
-    star = loaded_star(spark, source_dir)[1]
+    star = linked_catalog(spark, source_dir)[0]
     return (star.genres.select(F.lit("genre").alias("kind"), F.col("genre").alias("natural_key"),
                                F.col("genre_id").alias("surrogate_id"))
             .unionByName(star.countries.select(F.lit("country").alias("kind"),
@@ -151,9 +149,7 @@ def surrogate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- reports
 
 def _normalized(spark: SparkSession, source_dir: str):
-    database, star = loaded_star(spark, source_dir)
-    src = sources(spark, source_dir)
-    return src, star, details_now_table(spark, database), ratings_now_table(spark, database)
+    return sources(spark, source_dir), *linked_catalog(spark, source_dir)
 
 
 def _film_countries(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -189,21 +185,22 @@ def votes_by_sex_star_movie_grain(spark: SparkSession, source_dir: str) -> DataF
     return reports.votes_by_sex_star(loaded_star(spark, source_dir)[1], "movie")
 
 
-def top_actors_normalized(spark: SparkSession, source_dir: str) -> DataFrame:
+def top_actors_normalized(spark: SparkSession, source_dir: str, genre: str = "Action", n: int = 15) -> DataFrame:
     src, star, _, _ = _normalized(spark, source_dir)
-    return reports.top_actors_normalized(star.films, src.movies_genres, src.movie_roles, src.actors)
+    return reports.top_actors_normalized(star.films, src.movies_genres, src.movie_roles, src.actors,
+                                         genre, n)
 
 
-def top_actors_star(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.top_actors_star(loaded_star(spark, source_dir)[1], grain="fact")
+def top_actors_star(spark: SparkSession, source_dir: str, genre: str = "Action", n: int = 15) -> DataFrame:
+    return reports.top_actors_star(loaded_star(spark, source_dir)[1], genre, n, "fact")
 
 
 def top_actors_star_movie_grain(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.top_actors_star(loaded_star(spark, source_dir)[1], grain="movie")
 
 
-def top_actors_limit(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.top_actors_limit(loaded_star(spark, source_dir)[1])
+def top_actors_limit(spark: SparkSession, source_dir: str, genre: str = "Action", n: int = 15) -> DataFrame:
+    return reports.top_actors_limit(loaded_star(spark, source_dir)[1], genre, n)
 
 
 def top_actors_all_genres(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -216,30 +213,30 @@ def top_genres_normalized(spark: SparkSession, source_dir: str) -> DataFrame:
                                          _film_countries(spark, source_dir))
 
 
-def top_genres_star(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.top_genres_star(loaded_star(spark, source_dir)[1], grain="fact")
+def top_genres_star(spark: SparkSession, source_dir: str, n: int = 10) -> DataFrame:
+    return reports.top_genres_star(loaded_star(spark, source_dir)[1], n, "fact")
 
 
 def top_genres_star_movie_grain(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.top_genres_star(loaded_star(spark, source_dir)[1], grain="movie")
 
 
-def genre_trend_normalized(spark: SparkSession, source_dir: str) -> DataFrame:
+def genre_trend_normalized(spark: SparkSession, source_dir: str, country: str = "USA", genre: str = "Horror") -> DataFrame:
     src, star, _, _ = _normalized(spark, source_dir)
     return reports.genre_trend_normalized(star.films, src.movies_genres,
-                                          _film_countries(spark, source_dir))
+                                          _film_countries(spark, source_dir), country, genre)
 
 
-def genre_trend_star(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.genre_trend_star(loaded_star(spark, source_dir)[1], grain="fact")
+def genre_trend_star(spark: SparkSession, source_dir: str, country: str = "USA", genre: str = "Horror") -> DataFrame:
+    return reports.genre_trend_star(loaded_star(spark, source_dir)[1], country, genre, "fact")
 
 
 def genre_trend_star_movie_grain(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.genre_trend_star(loaded_star(spark, source_dir)[1], grain="movie")
 
 
-def genre_trend_prefiltered(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.genre_trend_prefiltered(loaded_star(spark, source_dir)[1])
+def genre_trend_prefiltered(spark: SparkSession, source_dir: str, country: str = "USA", genre: str = "Horror") -> DataFrame:
+    return reports.genre_trend_prefiltered(loaded_star(spark, source_dir)[1], country, genre)
 
 
 def genre_trend_all(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -261,8 +258,7 @@ def notable_companies_star_movie_grain(spark: SparkSession, source_dir: str) ->
 
 def director_portfolio_normalized(spark: SparkSession, source_dir: str) -> DataFrame:
     src, star, _, _ = _normalized(spark, source_dir)
-    films = star.films.join(src.movies.select("movie_id"), "movie_id", "left_semi")
-    return reports.director_portfolio_normalized(star.directors, src.movies_directors, films)
+    return reports.director_portfolio_normalized(star.directors, src.movies_directors, star.films)
 
 
 def director_portfolio_star(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -109,6 +109,10 @@ def publish_table(df: DataFrame, name: str, base_path: str,
     """
     spark = df.sparkSession
     path = f"{base_path.rstrip('/')}/v={uuid.uuid4().hex}"
+    if partition_by:
+        # Rows of one partition meet before the write, large partitions split by size, so the
+        # number of files does not grow with the number of tasks.
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("errorifexists").format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
