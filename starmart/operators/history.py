@@ -8,6 +8,7 @@ keeps one version per export with validity intervals.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Window
@@ -41,37 +42,42 @@ def key_bucket(key: str, buckets: int = STATE_BUCKETS) -> F.Column:
     return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
 
+def _switch_buckets(spark, table: str, folder: str, buckets: list[int]) -> None:
+    """Point the partitions of ``buckets`` at their new folders under ``folder``."""
+    stored = {r[0] for r in spark.sql(f"SHOW PARTITIONS {table}").collect()}
+    for b in buckets:
+        place = f"PARTITION ({BUCKET}={b})"
+        change = f"{place} SET LOCATION" if f"{BUCKET}={b}" in stored else f"ADD {place} LOCATION"
+        spark.sql(f"ALTER TABLE {table} {change} '{folder}/{BUCKET}={b}'")
+    spark.catalog.refreshTable(table)
+
+
 def merge_into_state(batch: DataFrame, table: str, base_path: str, key: str,
                      merge: Callable[[DataFrame | None, DataFrame], DataFrame],
                      buckets: int = STATE_BUCKETS) -> DataFrame:
     """Merge ``batch`` into the stored state ``table`` with ``merge(state, batch)``.
 
     The state is partitioned by a hash bucket of ``key``. Only the buckets the batch
-    touches are read, merged and overwritten (dynamic partition overwrite), so a
-    small batch rewrites a small part of a large state. The merged buckets are
-    checkpointed first, which cuts the read of the partitions being replaced.
-    ``merge`` must be idempotent, so a batch retried after a failure changes nothing.
+    touches are read and merged, so a small batch rewrites a small part of a large state.
+    Merged buckets go to a new folder, and the table's partitions are pointed there once it
+    is complete. A stop at any time loses no stored row. ``merge`` must be idempotent, so a
+    retried batch changes nothing. The number of buckets is fixed when the table is made.
     Returns the whole state without the bucket column.
     """
     spark = batch.sparkSession
     tagged = batch.withColumn(BUCKET, key_bucket(key, buckets))
     if not spark.catalog.tableExists(table):
         publish_table(merge(None, tagged), table, base_path, partition_by=[BUCKET])
+        spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('state_buckets' = '{buckets}')")
     else:
+        made_with = dict(spark.sql(f"SHOW TBLPROPERTIES {table}").collect()).get("state_buckets", str(buckets))
+        if made_with != str(buckets):
+            raise ValueError(f"{table} has {made_with} buckets, not {buckets}")
         touched = [r[0] for r in tagged.select(BUCKET).distinct().collect()]
         state = spark.table(table).where(F.col(BUCKET).isin(touched))
-        merged = merge(state, tagged).checkpoint()
-        columns = spark.table(table).columns
-        # Overwrite only the partitions present in ``merged``; the session setting
-        # is restored afterwards.
-        mode_key = "spark.sql.sources.partitionOverwriteMode"
-        previous = spark.conf.get(mode_key)
-        spark.conf.set(mode_key, "dynamic")
-        try:
-            merged.select(*columns).write.mode("overwrite").insertInto(table)
-        finally:
-            spark.conf.set(mode_key, previous)
-        spark.catalog.refreshTable(table)
+        folder = f"{base_path.rstrip('/')}/v={uuid.uuid4().hex}"
+        merge(state, tagged).select(*state.columns).hint("rebalance", BUCKET).write.partitionBy(BUCKET).parquet(folder)
+        _switch_buckets(spark, table, folder, touched)
     return spark.table(table).drop(BUCKET)
 
 
