@@ -105,3 +105,12 @@ def utc_day(ts: str | Column) -> Column:
     """The UTC calendar day of a timestamp, whatever the session time zone."""
     micros = F.unix_micros(_col(ts))
     return F.date_from_unix_date(F.floor(micros / F.lit(86_400_000_000)).cast("int"))
+
+
+def utc_text(ts: str | Column) -> Column:
+    """A timestamp as UTC text with microseconds, whatever the session time zone."""
+    of_day = F.pmod(F.unix_micros(_col(ts)), F.lit(86_400_000_000))
+    second = F.floor(of_day / 1_000_000)
+    text = F.format_string("%s %02d:%02d:%02d.%06d", utc_day(ts).cast("string"), F.floor(second / 3600),
+                           F.floor(second / 60) % 60, second % 60, of_day % 1_000_000)
+    return F.when(_col(ts).isNotNull(), text)

@@ -130,3 +130,13 @@ def details_now_table(spark: SparkSession, database: str) -> DataFrame:
 def ratings_now_table(spark: SparkSession, database: str) -> DataFrame:
     return spark.table(f"`{database}_stage`.`ratings_now`")
 
+
+
+def stored_files(spark: SparkSession, database: str) -> dict[str, DataFrame]:
+    """The star tables as their files are now; a later load leaves these frames unchanged."""
+    tables = {}
+    for name in Star.STAR_TABLES:
+        about = spark.sql(f"DESCRIBE TABLE EXTENDED `{database}`.`{name}`")
+        path = about.where("col_name = 'Location'").first()["data_type"]
+        tables[name] = spark.read.schema(spark.table(f"`{database}`.`{name}`").schema).parquet(path)
+    return tables

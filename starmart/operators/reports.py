@@ -28,6 +28,7 @@ from starmart.operators.olap import (
     top_with_ties,
     weighted_keys,
 )
+from starmart.operators.warehouse import Star
 from starmart.operators.skew import ROWS_PER_SPLIT, salted_join
 from starmart.schemas import VOTE_BUCKETS
 
@@ -370,3 +371,19 @@ def director_portfolio_star(star, directors: int = 6, films_per_director: int =
     out = top.join(chosen, "director_id")
     return out.orderBy(F.col("gross").desc_nulls_last(), "director_id", "_row").select(
         full_name("last_name", "first_name").alias("full_name"), "gross", "name", "rank")
+
+
+def film_drilldown(star: Star, country: str = "USA", genre: str = "Horror", decade: str | None = None) -> DataFrame:
+    """The films behind one country and genre of the trend report, with the votes of their titles.
+
+    ``decade`` (such as "1990s") leaves out other years; without it films of unknown year count too.
+    """
+    films = star.movies.select("movie_id", "name", "year", "rank").distinct()
+    if decade is not None:
+        films = films.where(decade_label("year") == decade)
+    titles = (star.fact_table.join(star.genres.where(same_text("genre", genre)), "genre_id", "left_semi")
+              .join(star.countries.where(same_text("country", country)), "country_id", "left_semi")
+              .select("movie_id", "rating_id").distinct())
+    votes = (titles.join(star.ratings.select("rating_id", "total_num_votes"), "rating_id", "left")
+             .groupBy("movie_id").agg(F.sum("total_num_votes").alias("num_votes")))
+    return films.join(votes, "movie_id").select("movie_id", "name", "year", "rank", "num_votes")

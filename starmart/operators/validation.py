@@ -6,10 +6,11 @@ table whatever its size; counts of an empty table are 0, never NULL.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starmart.functions.dates import utc_text
 from starmart.functions.keys import row_digest
 
 
@@ -126,3 +127,39 @@ def star_key_integrity(star) -> DataFrame:
                .select(F.lit(key).alias("key_column"), "null_keys", "dangling_keys"))
         out = row if out is None else out.unionByName(row)
     return out
+
+
+def column_profile(df: DataFrame, table_name: str) -> DataFrame:
+    """Per column: rows, missing, blank and distinct values, and the range as text.
+
+    Counts and ranges take one pass without a shuffle. Distinct values are exact, and repeats are
+    combined before they are shuffled.
+    """
+    def text(value: Column, kind: T.DataType) -> Column:
+        return utc_text(value) if isinstance(kind, T.TimestampType) else value.cast("string")
+
+    facts, values = [], []
+    for f in df.schema.fields:
+        c = F.col(f"`{f.name}`")
+        blank = F.count_if(F.trim(c) == "") if isinstance(f.dataType, T.StringType) else F.lit(None).cast("long")
+        facts.append(F.struct(F.lit(f.name).alias("column_name"), F.count(F.lit(1)).alias("row_count"),
+                              F.count_if(c.isNull()).alias("null_count"), blank.alias("blank_count"),
+                              text(F.min(c), f.dataType).alias("min_value"), text(F.max(c), f.dataType).alias("max_value")))
+        values.append(F.struct(F.lit(f.name).alias("column_name"), text(c, f.dataType).alias("value")))
+    summary = df.agg(F.array(*facts).alias("columns")).select(F.inline("columns"))
+    distinct = (df.select(F.inline(F.array(*values))).where(F.col("value").isNotNull()).distinct()
+                .groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct_count")))
+    return summary.join(distinct, "column_name", "left").select(
+        F.lit(table_name).alias("table_name"), "column_name", "row_count", "null_count", "blank_count",
+        F.coalesce("distinct_count", F.lit(0)).alias("distinct_count"), "min_value", "max_value")
+
+
+def table_changes(before: DataFrame, after: DataFrame, table_name: str) -> DataFrame:
+    """How many rows of a table a refresh kept, added and removed; repeated rows count each time."""
+    states = (before.select(*after.columns, F.lit(1).alias("_before"), F.lit(0).alias("_after"))
+              .unionAll(after.select("*", F.lit(0).alias("_before"), F.lit(1).alias("_after"))))
+    copies = states.groupBy(*after.columns).agg(F.sum("_before").alias("_before"), F.sum("_after").alias("_after"))
+    total = copies.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(name) for name, c in (
+        ("rows_before", F.col("_before")), ("rows_after", F.col("_after")), ("rows_kept", F.least("_before", "_after")))])
+    return total.select(F.lit(table_name).alias("table_name"), "*", (F.col("rows_after") - F.col("rows_kept")).alias("rows_added"),
+                        (F.col("rows_before") - F.col("rows_kept")).alias("rows_removed"))

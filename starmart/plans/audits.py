@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.operators import approx, audits, companies, graph, history, learn, reports, warehouse
+from starmart.operators import approx, audits, companies, graph, history, learn, reports, titles, validation, warehouse
+from starmart.operators.cleaning import current_details, current_ratings
 from starmart.operators.load import details_now_table, ratings_now_table
 from starmart.operators.warehouse import FactInputs, fact_branches
 from starmart.plans.context import linked_catalog, loaded_star, new_database_name, sources, warehouse_location
-from starmart.sources.tables import ensure_database
+from starmart.schemas import FEED_SCHEMAS, SOURCE_SCHEMAS
+from starmart.sources.tables import ensure_database, publish_table, read_source
 
 
 def crosswalk_match_summary(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -140,3 +144,32 @@ def crosswalk_review(spark: SparkSession, source_dir: str) -> DataFrame:
     star, details_now, _ = linked_catalog(spark, source_dir)
     relaxed = warehouse.movie_crosswalk_relaxed(star.films, details_now, star.crosswalk)
     return audits.crosswalk_review(star.films, details_now, star.crosswalk, relaxed)
+
+
+def top_rated_titles(spark: SparkSession, source_dir: str, n: int = 250, min_votes: int = 1000) -> DataFrame:
+    src = sources(spark, source_dir)
+    return titles.top_rated_titles(current_details(src.title_details), current_ratings(src.title_ratings), n, min_votes)
+
+
+def title_returns(spark: SparkSession, source_dir: str) -> DataFrame:
+    return titles.title_returns(current_details(sources(spark, source_dir).title_details))
+
+
+def title_year_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    name = "title_date_exports"
+    return titles.title_year_conflicts(sources(spark, source_dir).title_details,
+                                       read_source(spark, source_dir, name, FEED_SCHEMAS[name]))
+
+
+def film_year_repair(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the film table with missing years filled from titles of the same name."""
+    src = sources(spark, source_dir)
+    db, path = _state_db(spark, "repaired")
+    return publish_table(titles.film_year_repair(src.movies, current_details(src.title_details)), f"{db}.movies", f"{path}/movies")
+
+
+def source_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Missing, blank and distinct values and the range of every source column, before a load."""
+    profiles = [validation.column_profile(read_source(spark, source_dir, name, schema), name)
+                for name, schema in (SOURCE_SCHEMAS | FEED_SCHEMAS).items()]
+    return reduce(DataFrame.unionByName, profiles)

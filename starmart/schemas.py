@@ -102,3 +102,10 @@ SOURCE_SCHEMAS: dict[str, T.StructType] = {
     "title_ratings": TITLE_RATINGS,
     "director_profiles": DIRECTOR_PROFILES,
 }
+
+# Feeds beside the source tables of a load.
+FEED_SCHEMAS: dict[str, T.StructType] = {
+    "title_date_exports": _struct(("title_id", T.StringType()), ("date_published", T.StringType()),
+                                  ("exported_at", T.TimestampType())),
+    "company_credits": _struct(("title_id", T.StringType()), ("company", T.StringType()), ("credit", T.StringType())),
+}
