@@ -95,7 +95,12 @@ def shingle_sets(block: Block, size: int) -> tuple[np.ndarray, np.ndarray]:
     keys.sort()
     if len(keys):
         keys = keys[np.concatenate(([True], keys[1:] != keys[:-1]))]
-    return keys, np.searchsorted(keys, np.arange(block.rows + 1, dtype=np.uint64) << ROW_SHIFT)
+    return keys, row_edges(keys, block.rows)
+
+
+def row_edges(keys: np.ndarray, rows: int) -> np.ndarray:
+    """Where the sorted keys of each row begin, and the end of the last row."""
+    return np.append(np.searchsorted(keys, np.arange(rows, dtype=np.uint64) << ROW_SHIFT), len(keys))
 
 
 def common_shingles(docs: DataFrame, size: int = SHINGLE_WORDS) -> np.ndarray:
@@ -220,8 +225,8 @@ def verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Data
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in range(0, batch.num_rows, 256):
-                part = batch.slice(row, 256)
+            for block in blocks(batch.column(2)):
+                part = batch.slice(block.first, block.rows)
                 keep = np.array(similar(part.column(2), part.column(3), size, percent))
                 yield pa.RecordBatch.from_arrays([part.column(i).filter(pa.array(keep)) for i in (0, 1)], ["a", "b"])
 
@@ -231,15 +236,14 @@ def verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Data
 def similar(one: pa.Array, two: pa.Array, size: int, percent: int) -> np.ndarray:
     sets = []
     for texts in (one, two):
-        parts = [(shingle_sets(b, size), b) for b in blocks(texts, limit=64 << 20)]
+        parts = [(shingle_sets(b, size), b) for b in blocks(texts)]
         keys = np.concatenate([k + (np.uint64(b.first) << ROW_SHIFT) for (k, _), b in parts])
         sets.append(keys)
     n = len(one)
-    edges = np.arange(n + 1, dtype=np.uint64) << ROW_SHIFT
     both = np.sort(np.concatenate(sets))
     shared = both[1:][both[1:] == both[:-1]]
-    shared = np.diff(np.searchsorted(shared, edges))
-    total = np.diff(np.searchsorted(both, edges))
+    shared = np.diff(row_edges(shared, n))
+    total = np.diff(row_edges(both, n))
     return 100 * shared >= percent * (total - shared)
 
 

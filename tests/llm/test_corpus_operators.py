@@ -125,6 +125,12 @@ def test_near_copies_equal_brute_force(spark):
     assert [got[i] for i in range(len(texts))] == component
 
 
+def test_near_copies_among_many_short_texts(spark):
+    texts = [f"note {i} says little" for i in range(8300)] + ["note 4095 says little"]
+    got = jaccard_join.link_components(table(spark, texts).coalesce(1)).where("doc_id <> component_id").collect()
+    assert [tuple(r) for r in got] == [(8300, 1, 4095)]
+
+
 def test_repeats_equal_brute_force(spark):
     rng = random.Random(9)
     passage = sentence(rng, ["lorem", "ipsum", "dolør"], 60)
