@@ -210,7 +210,8 @@ def pack_documents(docs: DataFrame, vocabulary: str, tokens: int = SEQUENCE_TOKE
     end = np.array([end_id], "<u4").tobytes()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = chunk_tokens(vocabulary).encode
+        known = chunk_tokens(vocabulary)
+        encode = known.encode
         packer = Packer(tokens, segments, tokens, TaskContext.get().partitionId() << 40)
         out: list[tuple] = []
         for batch in batches:
@@ -227,6 +228,7 @@ def pack_documents(docs: DataFrame, vocabulary: str, tokens: int = SEQUENCE_TOKE
                 yield piece_batch(out)
                 out = []
         yield piece_batch(out)
+        known.clear()  # the Python worker outlives its task and serves other stages too
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(pack, PIECE_SCHEMA)
 
