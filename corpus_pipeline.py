@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.llm import exact_dedup, jaccard_join, language_id, mixing, packing
@@ -19,6 +19,11 @@ from starmart.sources.workspace import fresh_dir
 MIN_LANGUAGE_SCORE = 0.3   # below this no language stands out
 
 
+def id_from_digest(digest: Column) -> Column:
+    """A document id above 2**62, so that ids which came with the documents are smaller."""
+    return F.lit(1 << 62) + F.conv(F.substring(digest, 1, 15), 16, 10).cast("long")
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose language can be told; those without text or letters go."""
     found = language_id.identify_languages(docs, language_id.known_languages(docs))
@@ -27,9 +32,18 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of equal texts."""
-    kept = exact_dedup.mark_duplicates(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """One row for each text, that of the smallest doc_id, however often it was delivered.
+
+    Later stages tell documents apart by doc_id. So if several texts share one, the first by digest
+    keeps it and the others get an id made from their text.
+    """
+    keyed = docs.withColumn("_digest", exact_dedup.text_digest(F.col("text")))
+    index = exact_dedup.insert_digests(keyed.select("doc_id", F.col("_digest").alias("digest")), exact_dedup.bucket_count(docs.count()))
+    kept = exact_dedup.live_digests(index).select(F.col("keep_id").alias("doc_id"), F.col("digest").alias("_digest"))
+    kept = kept.withColumn("_first", F.min("_digest").over(Window.partitionBy("doc_id")))
+    own_id = F.when(F.col("_digest") == F.col("_first"), F.col("doc_id")).otherwise(id_from_digest(F.col("_digest")))
+    # Repeated rows are combined where they are read, before any join.
+    return keyed.dropDuplicates(["doc_id", "_digest"]).join(kept, ["doc_id", "_digest"]).withColumn("doc_id", own_id).select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
