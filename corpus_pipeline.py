@@ -25,10 +25,14 @@ def id_from_digest(digest: Column) -> Column:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose language can be told; those without text or letters go."""
-    found = language_id.identify_languages(docs, language_id.known_languages(docs))
-    known = found.where((F.col("lang_pred") != language_id.UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE))
-    return docs.join(known.select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    """Documents whose language can be told; those without text or letters go.
+
+    If no document outside the held-out fold has a language, none can be learnt, and all texts with
+    letters stay. A document without doc_id gets an id made from its text.
+    """
+    own_id = F.coalesce(F.col("doc_id").cast("long"), id_from_digest(exact_dedup.text_digest(F.col("text"))))
+    clear = language_id.clear_language(language_id.known_languages(docs), MIN_LANGUAGE_SCORE)
+    return docs.where(clear("text")).withColumn("doc_id", own_id)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

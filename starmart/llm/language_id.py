@@ -7,12 +7,12 @@ backpropagation through time on documents of known language.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm.labelled import class_sample, fold
@@ -198,6 +198,24 @@ def identify_languages(docs: DataFrame, known: DataFrame, per_language: int = SA
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(identify, "doc_id long, lang_pred string, score double")
 
 
+def clear_language(known: DataFrame, least: float, per_language: int = SAMPLE_PER_LANGUAGE) -> Callable[[str], Column]:
+    """A function of a text column: whether a text has letters and a language of probability ``least`` or more.
+
+    ``known`` is as for ``identify_languages``. If nothing is known, letters suffice.
+    """
+    sample = class_sample(known, known.select("doc_id", "label"), per_language)
+    network = known.sparkSession.sparkContext.broadcast(train(sample.toArrow()))
+
+    def clear(texts: pa.Array) -> pa.Array:
+        found = [np.zeros(0, bool)]
+        for block in blocks(texts):
+            told = network.value.documents(block).max(axis=1) >= least if network.value else True
+            found.append(~without_letters(block) & told)
+        return pa.array(np.concatenate(found))
+
+    return F.arrow_udf(clear, "boolean")
+
+
 def known_languages(docs: DataFrame) -> DataFrame:
     """Documents that may be learnt from: those with a language, outside the held-out fold."""
     return docs.where(fold(FOLDS) != HELD_OUT).select("doc_id", "text", F.col("lang").alias("label"))

@@ -17,3 +17,15 @@ def test_rows_delivered_several_times_stay_once(spark):
 
     mixed = pipeline.mix_by_source(spark, once, "").groupBy("text").count().collect()
     assert max(r["count"] for r in mixed) <= 3
+
+
+def test_documents_without_language_or_id_stay(spark):
+    texts = ["the river ran past old stones", "日本の川", "123 !!", None, "", "Größe"]
+    raw = spark.createDataFrame([(None if i % 2 else i, t, None, "a") for i, t in enumerate(texts)], COLUMNS)
+    found = pipeline.keep_known_languages(spark, raw, "").collect()
+    assert {r.text for r in found} == {texts[0], texts[1], texts[5]}
+    assert all(r.doc_id is not None for r in found) and len({r.doc_id for r in found}) == 3
+
+    known = spark.createDataFrame([(i, f"the river ran past {i} stones", "en", "a") for i in range(30)], COLUMNS)
+    found = pipeline.keep_known_languages(spark, known.union(raw.where("doc_id is null")), "").collect()
+    assert texts[1] in {r.text for r in found} and len(found) == 32
