@@ -1,8 +1,8 @@
 """Toxicity by a factorization machine over hashed terms.
 
-A text is the set of its five-letter grams that tell toxic from clean texts. Each has a weight,
-and each pair of them an interaction, learnt as the product of short vectors. So an insult next to the
-mention of a group counts for more than the two apart.
+A text is the set of its five-letter grams. Each gram of the labelled texts has a weight, and each
+pair of them an interaction, learnt as the product of short vectors. So an insult next to the mention
+of a group counts for more than the two apart, also if neither tells toxic from clean texts alone.
 """
 
 from __future__ import annotations
@@ -16,11 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm.labelled import char_grams, class_sample, fold
-from starmart.llm.textbytes import blocks, read_documents
+from starmart.llm.textbytes import Block, blocks, read_documents
 
 GRAM, BITS = 5, 20
-TERMS = 1024                # telling terms that the model keeps
 FACTORS = 8
+EPOCHS, RATE = 6, 0.2
 SAMPLE_PER_CLASS = 3000     # labelled documents of each class that training reads at most
 TOXIC_FROM = 0.7
 FOLDS, HELD_OUT = 3, 1
@@ -30,71 +30,94 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
+def row_terms(block: Block) -> tuple[np.ndarray, np.ndarray]:
+    """The different terms of each row, one row after the other, and how many each row has."""
+    term, row = char_grams(block, GRAM, BITS, lower=True)
+    edges = np.searchsorted(row, np.arange(block.rows + 1))
+    last, place, keep = np.empty(1 << BITS, np.int32), np.arange(len(term), dtype=np.int32), np.empty(len(term), bool)
+    for start, end in zip(edges[:-1], edges[1:], strict=True):
+        last[term[start:end]] = place[start:end]
+        keep[start:end] = last[term[start:end]] == place[start:end]
+    return term[keep].astype(np.int32), np.bincount(row[keep], minlength=block.rows)
+
+
+def sums(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Sums of the first ``counts[0]`` rows of ``values``, the next ``counts[1]`` and so on."""
+    out = np.zeros((len(counts), values.shape[1]), np.float32)
+    if len(values):
+        some = counts > 0
+        out[some] = np.add.reduceat(values, (np.cumsum(counts) - counts)[some], axis=0)
+    return out
+
+
 @dataclass
 class FactorizationMachine:
-    column: np.ndarray    # int16 by hashed term: its place in the model, or -1
+    """Rows of ``table`` belong to the terms: weight, then vector. ``emphasis`` is 0 for terms never learnt.
+
+    A text's terms count by their emphasis, scaled so that the squares add up to 1.
+    """
+
     bias: float
-    weights: np.ndarray
-    vectors: np.ndarray   # TERMS x FACTORS
-
-    def margins(self, x: np.ndarray) -> np.ndarray:
-        summed = x @ self.vectors
-        return self.bias + x @ self.weights + 0.5 * (summed ** 2 - x @ self.vectors ** 2).sum(axis=1)
-
-    def matrix(self, block) -> np.ndarray:
-        """Which of the model's terms each row has."""
-        term, row = char_grams(block, GRAM, BITS, lower=True)
-        place = self.column[term]
-        x = np.zeros((block.rows, len(self.weights)), np.float32)
-        x[row[place >= 0], place[place >= 0]] = 1
-        return x
-
-
-def telling_terms(texts: pa.Array, y: np.ndarray) -> np.ndarray:
-    """Place of the terms whose share of texts differs most between the classes, in standard errors."""
-    seen = np.zeros((2, 1 << BITS))
-    for block in blocks(texts):
-        term, row = char_grams(block, GRAM, BITS, lower=True)
-        key = np.unique(row.astype(np.int64) << BITS | term)
-        toxic = y[block.first + (key >> BITS)] == 1
-        for label in (0, 1):
-            seen[label] += np.bincount(key[toxic == label] & ((1 << BITS) - 1), minlength=1 << BITS)
-    n = np.array([[max(1, (y == 0).sum())], [max(1, (y == 1).sum())]])
-    share = (seen + 0.5) / (n + 1)
-    apart = np.abs(share[1] - share[0]) / np.sqrt((share * (1 - share) / n).sum(axis=0))
-    apart[seen.sum(axis=0) < 5] = 0
-    column = np.full(1 << BITS, -1, np.int16)
-    best = np.argsort(-apart, kind="stable")[:TERMS]
-    column[best[apart[best] > 4]] = np.arange((apart[best] > 4).sum())
-    return column
-
-
-def train(sample: pa.Table, epochs: int = 40, batch: int = 500, rate: float = 0.02, decay: float = 1e-4) -> FactorizationMachine | None:
-    """Fit by gradient steps over shuffled batches; None without labelled texts of both classes."""
+    emphasis: np.ndarray
+    table: np.ndarray
+
+    def scale(self, term: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """How much each term counts in its text."""
+        value = self.emphasis[term][:, None]
+        return value / np.repeat(np.sqrt(np.maximum(sums(value ** 2, counts), 1e-12)), counts, axis=0)
+
+    def margins(self, term: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        part = self.table[term] * self.scale(term, counts)
+        summed = sums(part, counts)
+        own = sums(np.einsum("ij,ij->i", part[:, 1:], part[:, 1:])[:, None], counts)[:, 0]
+        return self.bias + summed[:, 0] + 0.5 * ((summed[:, 1:] ** 2).sum(axis=1) - own)
+
+
+def emphasis(term: np.ndarray, toxic: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """For each term of the sample 1, and more the further its shares of toxic and clean texts are apart, in standard errors."""
+    seen = np.bincount(term, minlength=1 << BITS)
+    with_toxic = np.bincount(term, toxic, minlength=1 << BITS)
+    n = np.array([[(y == 0).sum()], [(y == 1).sum()]])
+    part = (np.stack((seen - with_toxic, with_toxic)) + 0.5) / (n + 1)
+    apart = np.abs(part[1] - part[0]) / np.sqrt((part * (1 - part) / n).sum(axis=0))
+    return np.where(seen > 0, 1 + apart, 0).astype(np.float32)
+
+
+def train(sample: pa.Table, epochs: int = EPOCHS, batch: int = 100, rate: float = RATE) -> FactorizationMachine | None:
+    """Fit by adaptive gradient steps that touch only the terms of a batch; None without labelled texts of both classes."""
     sample = sample.sort_by("doc_id").combine_chunks()
-    y, share = sample["label"].to_numpy().astype(np.float64), sample["share"].to_numpy()
+    y, share = sample["label"].to_numpy().astype(np.float32), sample["share"].to_numpy().astype(np.float32)
     if len(np.unique(y)) < 2:
         return None
-    texts = sample["text"].combine_chunks()
+    found = [row_terms(block) for block in blocks(sample["text"].combine_chunks())]
+    term, counts = np.concatenate([f[0] for f in found]), np.concatenate([f[1] for f in found])
     rng = np.random.default_rng(7)
-    model = FactorizationMachine(telling_terms(texts, y), float(np.log((y * share).sum() / ((1 - y) * share).sum())),
-                                 np.zeros(TERMS), rng.normal(0, 0.01, (TERMS, FACTORS)))
-    x = np.concatenate([model.matrix(block) for block in blocks(texts)])
-    parameters = [np.array([model.bias]), model.weights, model.vectors]
-    means, squares, step = [np.zeros_like(p) for p in parameters], [np.zeros_like(p) for p in parameters], 0
+    model = FactorizationMachine(float(np.log((y * share).sum() / ((1 - y) * share).sum())), emphasis(term, np.repeat(y, counts), y),
+                                 rng.normal(0, 0.01, (1 << BITS, 1 + FACTORS)).astype(np.float32))
+    model.table[:, 0] = 0
+    squares, bias_square, first = np.full_like(model.table, 1e-8), 1e-8, np.cumsum(counts) - counts
+    parts = []
+    for rows in np.array_split(rng.permutation(len(y)), max(1, len(y) // batch)):
+        terms = np.concatenate([term[first[r]:first[r] + counts[r]] for r in rows])
+        used, column = np.unique(terms, return_inverse=True)
+        parts.append((rows, used, column.astype(np.int32), model.scale(terms, counts[rows])[:, 0]))
     for _ in range(epochs):
-        for rows in np.array_split(rng.permutation(len(y)), max(1, len(y) // batch)):
-            part, step = x[rows], step + 1
-            model.bias = float(parameters[0][0])
-            error = share[rows] * (sigmoid(model.margins(part)) - y[rows]) / share[rows].sum()
-            summed = part @ model.vectors
-            gradients = [np.array([error.sum()]), part.T @ error + decay * model.weights,
-                         part.T @ (error[:, None] * summed) - (part.T @ error)[:, None] * model.vectors + decay * model.vectors]
-            for p, g, m, s in zip(parameters, gradients, means, squares, strict=True):
-                m += 0.1 * (g - m)
-                s += 0.001 * (g * g - s)
-                p -= rate * (m / (1 - 0.9 ** step)) / (np.sqrt(s / (1 - 0.999 ** step)) + 1e-8)
-    model.bias = float(parameters[0][0])
+        for i in rng.permutation(len(parts)):
+            rows, used, column, value = parts[i]
+            x = np.zeros((len(rows), len(used)), np.float32)
+            x[np.repeat(np.arange(len(rows)), counts[rows]), column] = value
+            table = model.table[used]
+            summed = x @ table
+            vectors, square = table[:, 1:], x * x
+            margin = model.bias + summed[:, 0] + 0.5 * ((summed[:, 1:] ** 2).sum(axis=1) - square @ (vectors ** 2).sum(axis=1))
+            error = share[rows] * (sigmoid(margin) - y[rows]) / share[rows].sum()
+            summed[:, 0] = 1
+            slope = x.T @ (error[:, None] * summed).astype(np.float32)
+            slope[:, 1:] -= (error.astype(np.float32) @ square)[:, None] * vectors
+            squares[used] += slope ** 2
+            model.table[used] = table - rate * slope / np.sqrt(squares[used])
+            bias_square += float(error.sum()) ** 2
+    model.bias -= rate * float(error.sum()) / bias_square ** 0.5
     return model
 
 
@@ -111,8 +134,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_P
         machine = model.value
         for batch in batches:
             for block in blocks(batch.column(1)):
-                scores = sigmoid(machine.margins(machine.matrix(block))) if machine else np.zeros(block.rows)
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(block.first, block.rows), pa.array(scores)], ["doc_id", "score"])
+                scores = sigmoid(machine.margins(*row_terms(block))).astype(np.float64) if machine else np.zeros(block.rows)
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(block.first, block.rows), pa.array(scores, pa.float64())], ["doc_id", "score"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(score, "doc_id long, score double")
 

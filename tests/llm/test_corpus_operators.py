@@ -179,6 +179,20 @@ def test_pairs_of_terms_decide_toxicity(spark):
     assert np.mean([(scores[i] >= 0.5) == bool(label) for i, label in labels]) > 0.98
 
 
+def test_terms_equally_common_in_both_classes_count_in_pairs():
+    rng, plain = random.Random(4), ["alpha", "bravo", "delta", "gamma", "omega", "sigma", "river", "stone"]
+    texts, labels = [], []
+    for i in range(800):  # invented: half of each class names the group, and half has the first insult
+        toxic, group = i % 2, i // 2 % 2
+        insult = " grumpf" if toxic == group else " snarkol" * toxic
+        texts.append(sentence(rng, plain, 12) + insult + " zorblax" * group)
+        labels.append(toxic)
+    sample = pa.table({"doc_id": range(600), "text": texts[:600], "label": labels[:600], "share": [1.0] * 600})
+    machine = toxicity.train(sample)
+    margins = np.concatenate([machine.margins(*toxicity.row_terms(b)) for b in blocks(pa.array(texts[600:]))])
+    assert np.mean((margins > 0) == np.array(labels[600:], bool)) > 0.98
+
+
 @pytest.mark.parametrize("job, column, least", [(language_id.document_languages, "lang", 0.97), (quality_votes.quality_scores, "quality", 0.9)])
 def test_held_out_accuracy(spark, job, column, least):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
