@@ -14,6 +14,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -54,6 +55,9 @@ class ChunkTokens(dict):
         letters = {c: b for b, c in byte_letters().items()}
         ranks = {bytes(letters[c] for c in piece): i for piece, i in vocab.items() if all(c in letters for c in piece)}
         ranks = {piece: i for piece, i in ranks.items() if piece != b"<|endoftext|>"}
+        self.token_bytes = np.zeros(max(vocab.values()) + 1, np.int64)
+        for piece, i in ranks.items():
+            self.token_bytes[i] = len(piece)
         return tiktoken.Encoding("chunks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
     def __missing__(self, chunk: str) -> bytes:
@@ -73,6 +77,19 @@ class ChunkTokens(dict):
         return b"".join(map(self.__getitem__, [parts[0], *[" " + p for p in parts[1:]]]))
 
 
+def loss_flags(text: str, spans: list[dict], ids: np.ndarray, token_bytes: np.ndarray) -> np.ndarray:
+    """Which ids of a document bear loss: those with a character in a span, and the end id after a span that reaches the end."""
+    ends = np.cumsum(token_bytes[ids[:-1]])
+    starts = np.concatenate(([0], ends[:-1]))[:len(ends)]
+    flags = np.zeros(len(ids), bool)
+    for start, end in (span.values() for span in spans):
+        if start < end:
+            first, last = len(text[:start].encode()), len(text[:end].encode())
+            flags[np.searchsorted(ends, first, "right"):np.searchsorted(starts, last, "left")] = True
+            flags[-1] |= end >= len(text)
+    return flags
+
+
 def _rejoin(parts: list[str]) -> list[str]:
     """Undo the cuts at spaces that lie next to other white space or at an end of the text."""
     out = [parts[0]]
@@ -111,11 +128,11 @@ class Packer:
         """Queue one document; full sequences come out as the queue fills up."""
         whole, start = int(self.limits[0]), 0
         total = len(ids)
-        while total - start >= whole and (loss is None or loss[start:start + whole].sum() <= self.limits[2]):
+        while total - start >= whole and (whole if loss is None else loss[start:start + whole].sum()) <= self.limits[2]:
             yield from self._emit([(doc_id, start, ids[start:start + whole], None if loss is None else loss[start:start + whole], total)])
             start += whole
         if start < total:
-            if not self.free:
+            while not self.free:  # a long example may be cut and wait again
                 yield from self._emit(self._choose())
             self._wait((doc_id, start, ids[start:], None if loss is None else loss[start:], total))
 
@@ -198,7 +215,8 @@ def binary_parts(n: int) -> list[int]:
 
 
 def pack_documents(docs: DataFrame, vocabulary: str, tokens: int = SEQUENCE_TOKENS,
-                   segments: int = MAX_SEGMENTS, end_id: int = END_OF_TEXT) -> DataFrame:
+                   segments: int = MAX_SEGMENTS, end_id: int = END_OF_TEXT, loss_limit: int | None = None,
+                   loss_spans: str | None = None) -> DataFrame:
     """Token sequences of at most ``tokens`` ids made of the given documents.
 
     ``docs`` needs doc_id and text. Each document is its token ids and then ``end_id``; NULL
@@ -206,19 +224,27 @@ def pack_documents(docs: DataFrame, vocabulary: str, tokens: int = SEQUENCE_TOKE
     (start, length), its ids (little-endian 32-bit), and where it lies in its sequence.
     Every id of every row is in exactly one piece, repeated rows included. An empty table
     gives an empty result.
+
+    A sequence has at most ``loss_limit`` ids that bear loss, if that is given. ``loss_spans`` names a
+    column with the parts of each text that bear loss, an array of (start, end) in characters from 0,
+    end excluded. Without it, or where it is NULL, all ids bear loss.
     """
+    if loss_limit is not None and loss_limit < 1:
+        raise ValueError("a sequence needs room for a token that bears loss")
     end = np.array([end_id], "<u4").tobytes()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = chunk_tokens(vocabulary)
         encode = known.encode
-        packer = Packer(tokens, segments, tokens, TaskContext.get().partitionId() << 40)
+        packer = Packer(tokens, segments, loss_limit or tokens, TaskContext.get().partitionId() << 40)
         out: list[tuple] = []
         for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                text = text.as_py()
+            spans = batch.column(2) if loss_spans else repeat(None, batch.num_rows)
+            for doc_id, text, bearing in zip(batch.column(0).to_pylist(), batch.column(1), spans, strict=True):
+                text, bearing = text.as_py(), None if bearing is None else bearing.as_py()
                 ids = np.frombuffer((encode(text) if text else b"") + end, "<u4")
-                out.extend(packer.add(doc_id, ids, None))
+                loss = None if bearing is None else loss_flags(text or "", bearing, ids, known.token_bytes)
+                out.extend(packer.add(doc_id, ids, loss))
                 if len(out) >= 2048:
                     yield piece_batch(out)
                     out = []
@@ -230,7 +256,8 @@ def pack_documents(docs: DataFrame, vocabulary: str, tokens: int = SEQUENCE_TOKE
         yield piece_batch(out)
         known.clear()  # the Python worker outlives its task and serves other stages too
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(pack, PIECE_SCHEMA)
+    spans = [F.col(loss_spans).cast("array<struct<start:long,end:long>>")] if loss_spans else []
+    return docs.select(F.col("doc_id").cast("long"), "text", *spans).mapInArrow(pack, PIECE_SCHEMA)
 
 
 def piece_batch(rows: list[tuple]) -> pa.RecordBatch:

@@ -85,6 +85,23 @@ def test_packing_respects_all_limits():
         assert sum(p[2] for p in group) <= 64 and len(group) <= 3 and sum(p[7] for p in group) <= 20
 
 
+def test_packing_limits_tokens_that_bear_loss(spark):
+    # Invented turns: only the answer after the bar bears loss.
+    texts = [f"Frage {i}: wie groß? | " + "sehr groß " * (i % 40) for i in range(300)]
+    docs = spark.createDataFrame([(i, t, [(t.index("|") + 1, len(t))]) for i, t in enumerate(texts)],
+                                 "doc_id long, text string, answer array<struct<a:int,b:int>>").coalesce(1)
+    got = packing.pack_documents(docs, VOCABULARY, tokens=256, loss_limit=50, loss_spans="answer").toPandas()
+    assert got.groupby("sequence_id").loss_tokens.sum().max() <= 50 < got.groupby("sequence_id").length.sum().max()
+    known = packing.chunk_tokens(VOCABULARY)
+    bearing = got.groupby("doc_id").loss_tokens.sum()
+    for i, text in enumerate(texts):
+        before = np.frombuffer(known.encode(text[:text.index("|") + 1]), "<u4")
+        whole = np.frombuffer(known.encode(text), "<u4")
+        assert bearing[i] == len(whole) - len(before) + 1
+    everywhere = packing.pack_documents(docs, VOCABULARY, tokens=256, loss_limit=50).toPandas()
+    assert everywhere.groupby("sequence_id").length.sum().max() <= 50
+
+
 def test_cuckoo_index_inserts_deletes_and_grows(spark):
     keys = [os.urandom(32) for _ in range(3000)]
     bucket = exact_dedup.Bucket(None, 10)      # far too small, so it must grow
