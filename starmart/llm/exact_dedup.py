@@ -23,7 +23,7 @@ from starmart.llm.textbytes import read_documents
 BUCKET_KEYS = 50_000   # distinct digests a bucket is planned for
 SLOTS = 4              # fingerprints per filter cell
 MAX_KICKS = 200        # moves before an insertion counts as overflow
-INDEX_SCHEMA = "bucket int, cells binary, digests binary, keep_ids binary, copies binary"
+INDEX_SCHEMA = "bucket int, buckets int, cells binary, digests binary, keep_ids binary, copies binary"
 
 
 class CuckooFilter:
@@ -115,9 +115,10 @@ class Bucket:
             if all(self.filter.insert(k) for k in self.keys):
                 return
 
-    def row(self, bucket: int) -> pd.DataFrame:
+    def row(self, bucket: int, buckets: int) -> pd.DataFrame:
         entries = list(self.keys.values())
-        return pd.DataFrame({"bucket": [bucket], "cells": [self.filter.cells.tobytes()], "digests": [b"".join(self.keys)],
+        return pd.DataFrame({"bucket": [bucket], "buckets": [buckets], "cells": [self.filter.cells.tobytes()],
+                             "digests": [b"".join(self.keys)],
                              "keep_ids": [np.array([e[0] for e in entries], np.int64).tobytes()],
                              "copies": [np.array([e[1] for e in entries], np.int64).tobytes()]})
 
@@ -148,7 +149,7 @@ def insert_digests(digests: DataFrame, buckets: int, index: DataFrame | None = N
         bucket = Bucket(stored, len(new))
         for digest, doc_id, copies in zip(new.digest, new.doc_id, new.copies, strict=True):
             bucket.add(digest, int(doc_id), int(copies))
-        return bucket.row(key[0])
+        return bucket.row(key[0], buckets)
 
     if index is None:
         return changes.groupBy("bucket").applyInPandas(lambda key, new: add(key, None, new), INDEX_SCHEMA)
@@ -167,7 +168,7 @@ def delete_digests(digests: DataFrame, buckets: int, index: DataFrame) -> DataFr
         bucket = Bucket(stored, 0)
         for digest in old.digest:
             bucket.drop(digest)
-        return bucket.row(key[0])
+        return bucket.row(key[0], buckets)
 
     return index.groupBy("bucket").cogroup(gone.groupBy("bucket")).applyInPandas(remove, INDEX_SCHEMA)
 
@@ -190,9 +191,14 @@ def mark_duplicates(docs: DataFrame, index: DataFrame | None = None, buckets: in
     ``docs`` needs doc_id and text. One row per input row: doc_id, keep_id, group_size, kept,
     text_sha256. NULL equals the empty text. Rows repeated with the same doc_id are copies of
     each other and are all kept or all dropped. An empty table gives an empty result.
+
+    ``index`` holds texts seen before, in as many buckets as it was made with; ``buckets`` is for a new one.
     """
     digests = docs.select("doc_id", text_digest(F.col("text")).alias("digest"))
-    buckets = buckets or bucket_count(docs.count())
+    made_with = index.agg(F.max("buckets")).first()[0] if index is not None else None
+    if made_with and buckets and buckets != made_with:
+        raise ValueError(f"the index has {made_with} buckets, not {buckets}")
+    buckets = made_with or buckets or bucket_count(docs.count())
     groups = live_digests(insert_digests(digests, buckets, index))
     return digests.join(groups, "digest").select(
         "doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"),

@@ -119,6 +119,14 @@ def test_cuckoo_index_inserts_deletes_and_grows(spark):
     assert sorted((r.keep_id, r.group_size) for r in exact_dedup.live_digests(index).collect()) == [(0, 3), (3, 2)]
 
 
+def test_copies_of_indexed_texts_are_found_in_any_number_of_buckets(spark):
+    docs = table(spark, [f"text {i}" for i in range(30)])
+    digests = docs.select(exact_dedup.text_digest(F.col("text")).alias("digest"), "doc_id")
+    index = exact_dedup.insert_digests(digests, 7)
+    again = exact_dedup.mark_duplicates(docs.withColumn("doc_id", F.col("doc_id") + 100), index).collect()
+    assert sorted((r.doc_id, r.keep_id, r.group_size, r.kept) for r in again) == [(100 + i, i, 2, False) for i in range(30)]
+
+
 def test_near_copies_equal_brute_force(spark):
     rng, words = random.Random(5), [chr(97 + i) * 3 for i in range(20)]
     texts = []
