@@ -6,15 +6,17 @@ for. A digest that misses the filter is new; a hit is verified against the store
 A filter that overflows is rebuilt at twice the size from the stored digests.
 
 Before the index sees them, equal texts are combined where they are read, so a text that
-makes up a third of the corpus reaches its bucket as one row per task.
+makes up a third of the corpus reaches its bucket as a few rows per task. The bucket's filter and
+digests merge the rows of different tasks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +24,7 @@ from starmart.llm.textbytes import read_documents
 
 BUCKET_KEYS = 50_000   # distinct digests a bucket is planned for
 SLOTS = 4              # fingerprints per filter cell
+HELD_ROWS = 1 << 17    # rows a task combines at once
 MAX_KICKS = 200        # moves before an insertion counts as overflow
 INDEX_SCHEMA = "bucket int, buckets int, cells binary, digests binary, keep_ids binary, copies binary"
 
@@ -136,14 +139,34 @@ def bucket_count(rows: int) -> int:
     return max(1, -(-rows // BUCKET_KEYS))
 
 
+def combine_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows of (digest, doc_id, copies) with those of equal digests combined, as far as a task holds them at once."""
+    def merged(tables: list[pa.Table]) -> pa.Table:
+        sums = pa.concat_tables(tables).group_by("digest").aggregate([("doc_id", "min"), ("copies", "sum")])
+        return sums.select(["digest", "doc_id_min", "copies_sum"]).rename_columns(["digest", "doc_id", "copies"])
+
+    held, rows = [], 0
+    for batch in batches:
+        held.append(pa.Table.from_batches([batch]))
+        rows += batch.num_rows
+        if rows >= HELD_ROWS:
+            held = [merged(held)]
+            rows = held[0].num_rows
+            if rows > HELD_ROWS // 2:
+                yield from held[0].to_batches()
+                held, rows = [], 0
+    if held:
+        yield from merged(held).to_batches()
+
+
 def insert_digests(digests: DataFrame, buckets: int, index: DataFrame | None = None) -> DataFrame:
     """The index after adding rows of (digest, doc_id); ``index`` is the state before, if any.
 
     ``buckets`` must be the number the index was made with.
     """
-    combined = digests.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("copies"))
-    changes = combined.select(bucket_of(F.col("digest"), buckets).alias("bucket"),
-                              F.unhex("digest").alias("digest"), "doc_id", "copies")
+    rows = digests.select(F.unhex("digest").alias("digest"), F.col("doc_id").cast("long"), F.lit(1).cast("long").alias("copies"))
+    combined = rows.mapInArrow(combine_copies, "digest binary, doc_id long, copies long")
+    changes = combined.withColumn("bucket", bucket_of(F.hex("digest"), buckets))
 
     def add(key: tuple, stored: pd.DataFrame | None, new: pd.DataFrame) -> pd.DataFrame:
         bucket = Bucket(stored, len(new))

@@ -119,6 +119,18 @@ def test_cuckoo_index_inserts_deletes_and_grows(spark):
     assert sorted((r.keep_id, r.group_size) for r in exact_dedup.live_digests(index).collect()) == [(0, 3), (3, 2)]
 
 
+def test_buckets_merge_the_rows_of_different_tasks(spark):
+    docs = spark.range(0, 4000, 1, 4).selectExpr("id as doc_id", "concat('text ', id % 3) as text")
+    digests = docs.select(exact_dedup.text_digest(F.col("text")).alias("digest"), "doc_id")
+    index = exact_dedup.insert_digests(digests, 1)
+    assert "HashAggregate" not in index._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r.keep_id, r.group_size) for r in exact_dedup.live_digests(index).collect()) == [(0, 1334), (1, 1333), (2, 1333)]
+
+    one = pa.RecordBatch.from_pydict({"digest": [b"a", b"b", b"a"], "doc_id": [5, 4, 3], "copies": [1, 1, 1]})
+    assert [r for b in exact_dedup.combine_copies([one, one]) for r in b.to_pylist()] == [
+        {"digest": b"a", "doc_id": 3, "copies": 4}, {"digest": b"b", "doc_id": 4, "copies": 2}]
+
+
 def test_copies_of_indexed_texts_are_found_in_any_number_of_buckets(spark):
     docs = table(spark, [f"text {i}" for i in range(30)])
     digests = docs.select(exact_dedup.text_digest(F.col("text")).alias("digest"), "doc_id")
