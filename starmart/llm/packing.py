@@ -3,8 +3,8 @@
 A training sequence has room for a number of tokens, of segments and of tokens that bear
 loss. Examples are placed by the dot-product heuristic of vector bin packing: of the waiting
 examples that fit, the one whose needs point most along the room that is left goes in. If
-none fits whole, one that may be cut fills the sequence. What is left over at the end is cut
-at powers of two, so that every sequence is full at its own length.
+none fits whole, one that may be cut fills the sequence. A sequence that another limit or the end
+of the examples keeps short is cut at powers of two, so that every sequence is full at its own length.
 
 Each task packs what it reads, holding a bounded number of waiting examples.
 """
@@ -133,7 +133,7 @@ class Packer:
             start += whole
         if start < total:
             while not self.free:  # a long example may be cut and wait again
-                yield from self._emit(self._choose())
+                yield from self._close(self._choose())
             self._wait((doc_id, start, ids[start:], None if loss is None else loss[start:], total))
 
     def _wait(self, item: tuple) -> None:
@@ -191,22 +191,26 @@ class Packer:
             offset += len(ids)
         self.sequence += bool(items)
 
+    def _close(self, items: list[tuple]) -> Iterator[tuple]:
+        """Emit the examples of one sequence; if it stays short, it is cut at powers of two."""
+        filled = sum(len(i[2]) for i in items)
+        for size in [int(self.limits[0])] if filled == self.limits[0] else binary_parts(filled):
+            part, room = [], size
+            while room:
+                taken, rest = self._cut(items.pop(0), np.array([room, 1, np.inf]))
+                part.append(taken)
+                room -= len(taken[2])
+                if rest:
+                    items.insert(0, rest)
+            yield from self._emit(part)
+
     def finish(self) -> Iterator[tuple]:
-        """Pack what waits; a sequence that stays short is cut at powers of two."""
+        """Pack what waits."""
         while len(self.free) < WAITING:
             items = self._choose()
-            filled = sum(len(i[2]) for i in items)
             if not items:
                 raise ValueError("the limits leave no room for any token")
-            for size in [int(self.limits[0])] if filled == self.limits[0] else binary_parts(filled):
-                part, room = [], size
-                while room:
-                    taken, rest = self._cut(items.pop(0), np.array([room, 1, np.inf]))
-                    part.append(taken)
-                    room -= len(taken[2])
-                    if rest:
-                        items.insert(0, rest)
-                yield from self._emit(part)
+            yield from self._close(items)
 
 
 def binary_parts(n: int) -> list[int]:

@@ -85,6 +85,16 @@ def test_packing_respects_all_limits():
         assert sum(p[2] for p in group) <= 64 and len(group) <= 3 and sum(p[7] for p in group) <= 20
 
 
+def test_many_short_texts_fill_their_sequences():
+    packer, out, sizes = packing.Packer(2048, 64, 2048, 0), [], {}
+    for i in range(5000):
+        out += packer.add(i, np.arange(7 + i % 6, dtype="<u4"), None)
+    out += packer.finish()
+    for piece in out:
+        sizes[piece[5]] = sizes.get(piece[5], 0) + piece[2]
+    assert all(n & (n - 1) == 0 for n in sizes.values()) and sum(sizes.values()) == sum(7 + i % 6 for i in range(5000))
+
+
 def test_packing_limits_tokens_that_bear_loss(spark):
     # Invented turns: only the answer after the bar bears loss.
     texts = [f"Frage {i}: wie groß? | " + "sehr groß " * (i % 40) for i in range(300)]
