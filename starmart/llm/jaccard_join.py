@@ -8,7 +8,9 @@ boundary between the two is where listing subsets starts to cost more than readi
 
 Documents with equal sets are one set throughout. A list of near copies is not expanded into
 pairs: its members are first compared with the most typical one, and pairs are only formed
-between members that are then still in different components.
+between members that are then still in different components. The later a shingle comes in a set, the
+smaller its partners in that list must be. So texts from one template that are not quite similar share
+lists, but form no pairs.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starmart.llm.textbytes import Block, RangeHash, blocks, mix, read_documents, window_hashes, words
+from starmart.llm.textbytes import SMALL_BLOCK, Block, RangeHash, blocks, mix, read_documents, window_hashes, words
 from starmart.operators.components import connected_components
 from starmart.sources.workspace import fresh_dir
 
@@ -30,7 +32,7 @@ SHINGLE_WORDS = 4
 PERCENT = 85              # links need 100 * intersection >= PERCENT * union
 LIST_COST = 8             # cost of one entry in an inverted list, in listed subsets
 COMMON_SHINGLES = 200_000  # shingles known as common, at most; they only set the order
-COMMON_BYTES = 16 << 20   # text over which a task counts shingles before it reports them
+COMMON_BYTES = 4 << 20   # text over which a task counts shingles before it reports them
 LOCAL_COPIES = 4          # documents there that make a shingle common
 
 PARITY_LONGS = 8          # 64-bit words of each set's parity bitmap
@@ -58,6 +60,14 @@ def prefix_length(n, percent: int = PERCENT):
     return n + (-percent * n // 100) + 1
 
 
+def reach(percent: int = PERCENT) -> str:
+    """The largest set to which a set of n can link if the first shingle they share is at ``place``.
+
+    They share n - place shingles at most. A set that reaches its own size can be the smaller of a pair.
+    """
+    return f"(n - place) * {100 + percent} div {percent} - n"
+
+
 def light_boundary(percent: int = PERCENT) -> int:
     """Largest set size for which listing subsets costs no more than inverted lists."""
     n = 1
@@ -121,7 +131,7 @@ def common_shingles(docs: DataFrame, size: int = SHINGLE_WORDS) -> np.ndarray:
                                               ["shingle", "copies"])
 
         for batch in batches:
-            for block in blocks(batch.column(0)):
+            for block in blocks(batch.column(0), SMALL_BLOCK):
                 held.append(shingle_sets(block, size)[0] & VALUE)
                 held_bytes += len(block.data)
                 if held_bytes >= COMMON_BYTES:
@@ -145,7 +155,7 @@ def sketches(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PERCENT)
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in blocks(batch.column(1)):
+            for block in blocks(batch.column(1), SMALL_BLOCK):
                 keys, first = shingle_sets(block, size)
                 ids = batch.column(0).slice(block.first, block.rows)
                 yield pa.RecordBatch.from_arrays(
@@ -225,7 +235,7 @@ def verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Data
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in blocks(batch.column(2)):
+            for block in blocks(batch.column(2), SMALL_BLOCK):
                 part = batch.slice(block.first, block.rows)
                 keep = np.array(similar(part.column(2), part.column(3), size, percent))
                 yield pa.RecordBatch.from_arrays([part.column(i).filter(pa.array(keep)) for i in (0, 1)], ["a", "b"])
@@ -236,7 +246,7 @@ def verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Data
 def similar(one: pa.Array, two: pa.Array, size: int, percent: int) -> np.ndarray:
     sets = []
     for texts in (one, two):
-        parts = [(shingle_sets(b, size), b) for b in blocks(texts)]
+        parts = [(shingle_sets(b, size), b) for b in blocks(texts, SMALL_BLOCK)]
         keys = np.concatenate([k + (np.uint64(b.first) << ROW_SHIFT) for (k, _), b in parts])
         sets.append(keys)
     n = len(one)
@@ -247,6 +257,18 @@ def similar(one: pa.Array, two: pa.Array, size: int, percent: int) -> np.ndarray
     return 100 * shared >= percent * (total - shared)
 
 
+def shared_lists(sets: DataFrame, percent: int) -> DataFrame:
+    """Inverted lists of sets (doc_id, n_shingles, prefix), as far as they can hold a link.
+
+    An entry stays if the smallest set that can be the smaller of a pair there is within its reach.
+    """
+    lists = sets.select("doc_id", F.col("n_shingles").cast("int").alias("n"), F.posexplode("prefix").alias("place", "shingle"))
+    lists = lists.withColumn("reach", F.expr(reach(percent)))
+    whole = Window.partitionBy("shingle")
+    lists = lists.withColumn("smallest", F.min(F.expr("if(reach >= n, n, null)")).over(whole)).where("reach >= smallest")
+    return lists.withColumn("members", F.count(F.lit(1)).over(whole)).where("members > 1").drop("smallest", "members")
+
+
 def link_components(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
     """The component of each document in the graph of all similar pairs.
 
@@ -261,8 +283,7 @@ def link_components(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = P
     sets = (stored.where("n_shingles > 0").groupBy("set_a", "set_b")
             .agg(F.min_by(F.struct("doc_id", "n_shingles", "prefix"), "doc_id").alias("s"))
             .select("s.doc_id", "s.n_shingles", "s.prefix"))
-    lists = sets.select("doc_id", F.col("n_shingles").cast("int").alias("n"), F.posexplode("prefix").alias("place", "shingle"))
-    lists = lists.withColumn("members", F.count(F.lit(1)).over(Window.partitionBy("shingle"))).where("members > 1")
+    lists = shared_lists(sets, percent)
     lists.write.parquet(f"{folder}/shared")
     lists = spark.read.parquet(f"{folder}/shared")
     # The most typical member of a list has the largest part of its own lists in common with others.
@@ -287,12 +308,13 @@ def link_components(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = P
 
     found = connected_components(links)
     placed = lists.join(found, lists.doc_id == found.node, "left").select(
-        "shingle", "doc_id", "n", "place", "parity", F.coalesce("component", "doc_id").alias("component"))
+        "shingle", "doc_id", "n", "place", "reach", "parity", F.coalesce("component", "doc_id").alias("component"))
     split = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
     open_lists = placed.join(split.select("shingle"), "shingle", "left_semi")
-    rest = (open_lists.alias("x").join(open_lists.alias("y"), "shingle")
-            .where(F.expr("x.doc_id < y.doc_id and x.component <> y.component") & may_link("x", "y", percent))
-            .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct().join(pairs, ["a", "b"], "left_anti"))
+    rest = (open_lists.alias("x").join(open_lists.where("reach >= n").alias("y"), "shingle")
+            .where(F.expr("x.component <> y.component and x.reach >= y.n and y.reach >= x.n") & may_link("x", "y", percent))
+            .select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b"))
+            .distinct().join(pairs, ["a", "b"], "left_anti"))
     rest.write.parquet(f"{folder}/more_pairs")
     verified(spark.read.parquet(f"{folder}/more_pairs"), docs, size, percent).write.parquet(f"{folder}/more_links")
     more = spark.read.parquet(f"{folder}/more_links")

@@ -29,6 +29,7 @@ MAX_SEGMENTS = 64       # documents or parts of documents in one sequence
 END_OF_TEXT = 1
 WAITING = 1024          # examples a task holds while it looks for the best fit
 CACHED_CHUNKS = 400_000
+END_MARK = "<|endoftext|>"   # one id of its own wherever it stands in a text
 SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 PIECE_SCHEMA = ("doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long, "
                 "loss_tokens long")
@@ -44,7 +45,6 @@ class ChunkTokens(dict):
     def __init__(self, vocabulary: str):
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(vocabulary)
-        self.tokenizer.encode_special_tokens = True
         self.fast = self._rank_encoder()
 
     def _rank_encoder(self):
@@ -54,10 +54,10 @@ class ChunkTokens(dict):
         vocab = json.loads(self.tokenizer.to_str())["model"]["vocab"]
         letters = {c: b for b, c in byte_letters().items()}
         ranks = {bytes(letters[c] for c in piece): i for piece, i in vocab.items() if all(c in letters for c in piece)}
-        ranks = {piece: i for piece, i in ranks.items() if piece != b"<|endoftext|>"}
         self.token_bytes = np.zeros(max(vocab.values()) + 1, np.int64)
         for piece, i in ranks.items():
             self.token_bytes[i] = len(piece)
+        ranks.pop(END_MARK.encode(), None)
         return tiktoken.Encoding("chunks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
     def __missing__(self, chunk: str) -> bytes:
@@ -71,6 +71,8 @@ class ChunkTokens(dict):
         return packed
 
     def encode(self, text: str) -> bytes:
+        if END_MARK in text:
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         parts = text.split(" ")
         if "" in parts or any(p[0].isspace() or p[-1].isspace() for p in parts):
             parts = _rejoin(parts)

@@ -24,12 +24,13 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.llm.textbytes import Block, RangeHash, Words, blocks, mix, window_hashes, words
+from starmart.llm.textbytes import SMALL_BLOCK, Block, RangeHash, Words, blocks, mix, window_hashes, words
 from starmart.sources.workspace import fresh_dir
 
 MIN_WORDS = 24
 MIN_REPEATS = 3
 TILE_WORDS = 1024    # boundaries of so many words share a tile, in octaves of short periods
+TASK_TILES = 4096    # tiles are few bytes but much work, so tasks are sized by their number
 
 DOCUMENT = "row long, doc_id long, text string, collapsed string, collapsed_sha256 string"
 TILE = "octave int, at long, boundaries array<int>, ids array<int>"
@@ -170,7 +171,7 @@ def _scan(docs: DataFrame, min_words: int, repeats: int, keep_text: bool) -> Dat
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key = TaskContext.get().partitionId() << 40
         for batch in batches:
-            for block in blocks(batch.column(1)):
+            for block in blocks(batch.column(1), SMALL_BLOCK):
                 cut = tiles(block, min_words, repeats)
                 rows: list[tuple] = []
                 for i, doc_id in enumerate(batch.column(0).slice(block.first, block.rows).to_pylist()):
@@ -232,7 +233,8 @@ def periodic_runs(docs: DataFrame, min_words: int = MIN_WORDS, min_repeats: int
     folder = fresh_dir(spark, "periodic_runs")
     _scan(docs, min_words, min_repeats, keep_text).write.parquet(f"{folder}/scanned")
     scanned = spark.read.parquet(f"{folder}/scanned")
-    tiled = scanned.where("octave is not null").select("row", "octave", "at", "boundaries", "ids").repartition("row", "octave", "at")
+    tiled = scanned.where("octave is not null").select("row", "octave", "at", "boundaries", "ids")
+    tiled = tiled.repartition(1 + tiled.count() // TASK_TILES, "row", "octave", "at")
     length = F.col("end") - F.col("start") + F.col("period")
     runs = (stitched(_solve(tiled, min_words, min_repeats)).withColumn("length", length)
             .where(F.col("length") >= F.greatest(F.lit(min_words), min_repeats * F.col("period")))

@@ -18,6 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 BLOCK_BYTES = 2 << 20  # text bytes handled at once; a longer document forms its own block
+SMALL_BLOCK = 1 << 19  # for operators with many arrays as long as the text
 BLOCK_ROWS = 4096
 
 IS_SPACE = np.zeros(256, bool)
@@ -78,7 +79,7 @@ def byte_values(lower: bool) -> np.ndarray:
     return values[LOWER] if lower else values
 
 
-@lru_cache(maxsize=1)
+@lru_cache(maxsize=2)
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     def series(base: int) -> np.ndarray:
         out = np.full(n + 1, base, np.uint64)
@@ -92,7 +93,7 @@ class RangeHash:
     """64-bit hashes of any byte ranges of a block, equal for equal bytes wherever they lie."""
 
     def __init__(self, data: np.ndarray, lower: bool = False):
-        size = 1 << max(21, int(len(data)).bit_length())
+        size = SMALL_BLOCK if len(data) <= SMALL_BLOCK else 1 << max(21, int(len(data)).bit_length())
         self.power, self.inverse = _powers(size)
         self.sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(byte_values(lower)[data] * self.power[:len(data)], out=self.sums[1:])

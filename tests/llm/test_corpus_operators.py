@@ -178,6 +178,30 @@ def test_near_copies_among_many_short_texts(spark):
     assert [tuple(r) for r in got] == [(8300, 1, 4095)]
 
 
+def test_texts_of_one_template_form_no_pairs(spark):
+    rng = random.Random(17)
+    head, tail = (sentence(rng, [f"w{i}" for i in range(900)], 21) for _ in range(2))
+    formed = []
+    for n in (500, 4000):   # order numbers are made up for the test
+        docs = spark.range(n).select(F.col("id").alias("doc_id"), F.concat(F.lit(head), F.format_string(" order%d ", "id"), F.lit(tail)).alias("text"))
+        sets = jaccard_join.sketches(docs).select("doc_id", "n_shingles", "prefix")
+        lists = jaccard_join.shared_lists(sets, jaccard_join.PERCENT).groupBy("shingle").agg(
+            (F.count(F.lit(1)) * F.count_if(F.expr("reach >= n"))).alias("pairs"))
+        formed.append(lists.agg(F.coalesce(F.sum("pairs"), F.lit(0))).first()[0] / n)
+    assert formed[1] <= formed[0] + 1
+    assert jaccard_join.link_components(docs).where("component_id <> doc_id").isEmpty()
+
+
+def test_end_marks_in_texts_are_one_id(spark):
+    from tokenizers import Tokenizer
+    texts = ["<|endoftext|> at the start", "in the <|endoftext|> middle", "in<|endoftext|>side", "twice <|endoftext|><|endoftext|>", "no <|endoftext| > mark"]
+    whole = Tokenizer.from_file(VOCABULARY)
+    pieces = packing.pack_documents(table(spark, texts), VOCABULARY).toPandas().sort_values(["doc_id", "start"])
+    for i, text in enumerate(texts):
+        got = np.frombuffer(b"".join(pieces[pieces.doc_id == i].ids), "<u4").tolist()
+        assert got == [*whole.encode(text, add_special_tokens=False).ids, packing.END_OF_TEXT]
+
+
 def test_repeats_equal_brute_force(spark):
     rng = random.Random(9)
     passage = sentence(rng, ["lorem", "ipsum", "dolør"], 60)
