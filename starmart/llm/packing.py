@@ -11,9 +11,10 @@ Each task packs what it reads, holding a bounded number of waiting examples.
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from itertools import repeat
 
 import numpy as np
@@ -28,7 +29,7 @@ SEQUENCE_TOKENS = 2048
 MAX_SEGMENTS = 64       # documents or parts of documents in one sequence
 END_OF_TEXT = 1
 WAITING = 1024          # examples a task holds while it looks for the best fit
-CACHED_CHUNKS = 400_000
+CACHED_CHUNKS = 100_000
 END_MARK = "<|endoftext|>"   # one id of its own wherever it stands in a text
 SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 PIECE_SCHEMA = ("doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long, "
@@ -43,22 +44,24 @@ class ChunkTokens(dict):
     """
 
     def __init__(self, vocabulary: str):
-        from tokenizers import Tokenizer
-        self.tokenizer = Tokenizer.from_file(vocabulary)
-        self.fast = self._rank_encoder()
-
-    def _rank_encoder(self):
-        import json
-
         import tiktoken
-        vocab = json.loads(self.tokenizer.to_str())["model"]["vocab"]
+        self.path = vocabulary
+        with open(vocabulary, encoding="utf-8") as file:
+            content = json.load(file)
+        vocab = content["model"]["vocab"]
         letters = {c: b for b, c in byte_letters().items()}
         ranks = {bytes(letters[c] for c in piece): i for piece, i in vocab.items() if all(c in letters for c in piece)}
-        self.token_bytes = np.zeros(max(vocab.values()) + 1, np.int64)
-        for piece, i in ranks.items():
+        marks = {mark["content"].encode(): mark["id"] for mark in content["added_tokens"]}
+        self.token_bytes = np.zeros(max([*vocab.values(), *marks.values()]) + 1, np.int64)
+        for piece, i in [*ranks.items(), *marks.items()]:
             self.token_bytes[i] = len(piece)
-        ranks.pop(END_MARK.encode(), None)
-        return tiktoken.Encoding("chunks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.fast = tiktoken.Encoding("chunks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+
+    @cached_property
+    def tokenizer(self):
+        """Loaded only where a text needs it, since it takes more memory than the rest."""
+        from tokenizers import Tokenizer
+        return Tokenizer.from_file(self.path)
 
     def __missing__(self, chunk: str) -> bytes:
         if chunk.isascii() or max(chunk) < "ɐ":

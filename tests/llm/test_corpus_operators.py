@@ -200,6 +200,9 @@ def test_end_marks_in_texts_are_one_id(spark):
     for i, text in enumerate(texts):
         got = np.frombuffer(b"".join(pieces[pieces.doc_id == i].ids), "<u4").tolist()
         assert got == [*whole.encode(text, add_special_tokens=False).ids, packing.END_OF_TEXT]
+    known = packing.chunk_tokens(VOCABULARY)
+    ids = np.frombuffer(known.encode(texts[1]), "<u4")
+    assert known.token_bytes[ids].sum() == len(texts[1])
 
 
 def test_repeats_equal_brute_force(spark):
