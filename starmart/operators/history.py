@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.operators.cleaning import latest_per_key
-from starmart.sources.tables import publish_table
+from starmart.sources.tables import publish_table, switch_partitions
 
 
 def merge_latest(state: DataFrame | None, batch: DataFrame, key: str = "title_id",
@@ -42,16 +42,6 @@ def key_bucket(key: str, buckets: int = STATE_BUCKETS) -> F.Column:
     return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
 
-def _switch_buckets(spark, table: str, folder: str, buckets: list[int]) -> None:
-    """Point the partitions of ``buckets`` at their new folders under ``folder``."""
-    stored = {r[0] for r in spark.sql(f"SHOW PARTITIONS {table}").collect()}
-    for b in buckets:
-        place = f"PARTITION ({BUCKET}={b})"
-        change = f"{place} SET LOCATION" if f"{BUCKET}={b}" in stored else f"ADD {place} LOCATION"
-        spark.sql(f"ALTER TABLE {table} {change} '{folder}/{BUCKET}={b}'")
-    spark.catalog.refreshTable(table)
-
-
 def merge_into_state(batch: DataFrame, table: str, base_path: str, key: str,
                      merge: Callable[[DataFrame | None, DataFrame], DataFrame],
                      buckets: int = STATE_BUCKETS) -> DataFrame:
@@ -77,7 +67,7 @@ def merge_into_state(batch: DataFrame, table: str, base_path: str, key: str,
         state = spark.table(table).where(F.col(BUCKET).isin(touched))
         folder = f"{base_path.rstrip('/')}/v={uuid.uuid4().hex}"
         merge(state, tagged).select(*state.columns).hint("rebalance", BUCKET).write.partitionBy(BUCKET).parquet(folder)
-        _switch_buckets(spark, table, folder, touched)
+        switch_partitions(spark, table, folder, [BUCKET], {(b,) for b in touched})
     return spark.table(table).drop(BUCKET)
 
 

@@ -9,10 +9,12 @@ instead of appending to them.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starmart.operators.cleaning import current_details, current_ratings, title_standardize
 from starmart.operators.skew import ROWS_PER_SPLIT
@@ -29,11 +31,20 @@ from starmart.operators.warehouse import (
     dim_ratings,
     dim_roles,
     fact_table,
+    film_digests,
     film_links,
 )
 from starmart.sources.tables import ensure_database, publish_table
 
 
+FILMS_PER_GROUP = 250_000   # films whose fact rows a refresh rewrites together
+FACT_PARTS = ["genre_id", "film_group"]
+
+
+def film_group(groups: int) -> Column:
+    return F.pmod(F.xxhash64("movie_id"), F.lit(groups)).cast("int")
+
+
 def _publish(df: DataFrame, database: str, table: str, location: str,
              partition_by: list[str] | None = None) -> DataFrame:
     return publish_table(df, f"`{database}`.`{table}`", f"{location}/{database}.db/{table}",
@@ -48,13 +59,14 @@ def _in_parallel(jobs: dict[str, Callable[[], object]], workers: int = 4) -> dic
 
 
 def warehouse_load(spark: SparkSession, src, database: str, location: str,
-                   rows_per_split: int = ROWS_PER_SPLIT) -> tuple[DataFrame, Star]:
+                   rows_per_split: int = ROWS_PER_SPLIT, films_per_group: int = FILMS_PER_GROUP) -> tuple[DataFrame, Star]:
     """Load the star schema into ``database`` (stored under ``location``).
 
     Returns the per-table row counts and the stored tables. Tables that do not
     depend on each other are written concurrently. The fact table is partitioned by
-    ``genre_id`` so genre filters prune whole folders. After the load, the five
-    cleaning checks are stored as ``load_checks``.
+    ``genre_id``, so genre filters prune whole folders, and by groups of films, so that a
+    refresh rewrites few of them. ``film_digests`` tells a refresh which films have changed.
+    After the load, the five cleaning checks are stored as ``load_checks``.
     """
     stage = f"{database}_stage"
     for db in (database, stage):
@@ -87,11 +99,16 @@ def warehouse_load(spark: SparkSession, src, database: str, location: str,
     _in_parallel({what: (lambda df=df, col=col, what=what: check_unique_ids(df, col, what))
                   for what, (df, col) in checks.items()})
 
-    fact = _publish(fact_table(FactInputs(
+    inputs = FactInputs(
         films=films, movies_directors=src.movies_directors, directors=src.directors,
         roles=roles, actors=src.actors, movies_genres=src.movies_genres, crosswalk=crosswalk,
-        details_now=details_now, ratings_now=ratings_now), rows_per_split),
-        database, "fact_table", location, partition_by=["genre_id"])
+        details_now=details_now, ratings_now=ratings_now)
+    groups = max(1, math.ceil(films.count() / films_per_group))
+    grouped = fact_table(inputs, rows_per_split).withColumn("film_group", film_group(groups))
+    fact = _in_parallel({
+        "fact": lambda: _publish(grouped, database, "fact_table", location, partition_by=FACT_PARTS),
+        "digests": lambda: _publish(film_digests(inputs), stage, "film_digests", location)})["fact"]
+    spark.sql(f"ALTER TABLE `{database}`.`fact_table` SET TBLPROPERTIES ('film_groups' = '{groups}')")
     fact = fact.select("movie_id", "country_id", "genre_id", "director_id", "actor_id", "role_id",
                        "rating_id")
 
@@ -129,14 +146,3 @@ def details_now_table(spark: SparkSession, database: str) -> DataFrame:
 
 def ratings_now_table(spark: SparkSession, database: str) -> DataFrame:
     return spark.table(f"`{database}_stage`.`ratings_now`")
-
-
-
-def stored_files(spark: SparkSession, database: str) -> dict[str, DataFrame]:
-    """The star tables as their files are now; a later load leaves these frames unchanged."""
-    tables = {}
-    for name in Star.STAR_TABLES:
-        about = spark.sql(f"DESCRIBE TABLE EXTENDED `{database}`.`{name}`")
-        path = about.where("col_name = 'Location'").first()["data_type"]
-        tables[name] = spark.read.schema(spark.table(f"`{database}`.`{name}`").schema).parquet(path)
-    return tables

@@ -15,13 +15,14 @@ skewed cast branch is joined last through :func:`salted_join`.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import add_normalized_date
-from starmart.functions.keys import surrogate_id
+from starmart.functions.keys import row_digest, surrogate_id
 from starmart.functions.text import clean_company, match_key, split_list
 from starmart.operators.cleaning import current_details, current_ratings, title_standardize
 from starmart.operators.skew import ROWS_PER_SPLIT, salted_join
@@ -215,6 +216,28 @@ def fact_branches(inp: FactInputs) -> dict[str, DataFrame]:
     return {"directors": directors, "cast": cast, "genres": genres, "titles": titles}
 
 
+def film_digests(inp: FactInputs) -> DataFrame:
+    """A digest of everything that each film's fact rows are made of, repeats counted.
+
+    The branches are summed up before their product is formed, so this costs little beside the fact table.
+    """
+    parts = [inp.films.select("movie_id", F.lit(True).alias("_film"), F.lit(0).cast("decimal(20,0)").alias("_part"))]
+    for name, rows in fact_branches(inp).items():
+        keys = [c for c in rows.columns if c != "movie_id"]
+        parts.append(rows.select("movie_id", F.lit(None).cast("boolean").alias("_film"), row_digest(F.lit(name), *keys).alias("_part")))
+    return (reduce(DataFrame.unionByName, parts).groupBy("movie_id")
+            .agg(F.max("_film").alias("_film"), F.sum("_part").cast("decimal(38,0)").alias("digest"))
+            .where("_film").select("movie_id", "digest"))
+
+
+def inputs_of(inp: FactInputs, films: DataFrame) -> FactInputs:
+    """The same inputs with the rows of some films only, so that others are not shuffled."""
+    ids = films.select("movie_id")
+    few = {name: getattr(inp, name).join(ids, "movie_id", "left_semi")
+           for name in ("films", "movies_directors", "roles", "movies_genres", "crosswalk")}
+    return replace(inp, **few)
+
+
 def fact_table(inp: FactInputs, rows_per_split: int = ROWS_PER_SPLIT) -> DataFrame:
     """One row per film x director x credited role x genre x (rating, country).
 

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.schemas import SOURCE_SCHEMAS
 from starmart.operators.cleaning import current_details, current_ratings
 from starmart.operators.load import details_now_table, ratings_now_table, read_star, warehouse_load
+from starmart.operators.refresh import refresh_warehouse
 from starmart.operators.warehouse import Star, build_star
 from starmart.sources.tables import Sources, ensure_database, load_sources
 from starmart.sources.workspace import work_dir
@@ -79,6 +80,20 @@ def load_star(spark: SparkSession, source_dir: str, database: str) -> DataFrame:
     return report
 
 
+def refresh_star(spark: SparkSession, source_dir: str, database: str) -> DataFrame:
+    """Refresh ``database`` from the source and return the changes of each table.
+
+    A database whose first load has stopped half-way has nothing to refresh and is refused.
+    """
+    if _holds(spark, database, "(source_state,loading)"):
+        raise ValueError(f"the load of {database} has not ended; load it again")
+    state = source_state(spark, source_dir)
+    spark.sql(f"ALTER DATABASE `{database}` SET DBPROPERTIES ('source_state' = 'refreshing')")
+    report = refresh_warehouse(spark, sources(spark, source_dir), database, warehouse_location(spark))
+    spark.sql(f"ALTER DATABASE `{database}` SET DBPROPERTIES ('source_state' = '{state}')")
+    return report
+
+
 def loaded_star(spark: SparkSession, source_dir: str) -> tuple[str, Star]:
     """The stored star schema of ``source_dir``, loaded on first use and after a change of its files."""
     with _LOCK:

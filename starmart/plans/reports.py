@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators import cleaning, reports, validation, warehouse
-from starmart.operators.load import read_star, stored_files
+from starmart.operators.load import read_star
 from starmart.plans.context import (
     WAREHOUSE_DATABASE,
     linked_catalog,
     load_star,
     loaded_star,
     new_database_name,
+    refresh_star,
     sources,
     warehouse_location,
 )
@@ -310,19 +311,16 @@ def star_key_integrity(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 
-def film_drilldown(spark: SparkSession, source_dir: str, warehouse_name: str | None = None, country: str = "USA",
+def film_drilldown(spark: SparkSession, source_dir: str, warehouse: str | None = None, country: str = "USA",
                    genre: str = "Horror", decade: str | None = None) -> DataFrame:
     """Films of one country and genre, from the stored warehouse of that name or the source's own."""
-    star = read_star(spark, warehouse_name) if warehouse_name else loaded_star(spark, source_dir)[1]
+    star = read_star(spark, warehouse) if warehouse else loaded_star(spark, source_dir)[1]
     return reports.film_drilldown(star, country, genre, decade)
 
 
-def warehouse_refresh(spark: SparkSession, source_dir: str, database: str = WAREHOUSE_DATABASE) -> DataFrame:
-    """Bring a stored warehouse up to date with its source and report the changes of each table.
+def warehouse_refresh(spark: SparkSession, source_dir: str, warehouse: str = WAREHOUSE_DATABASE) -> DataFrame:
+    """Bring the stored warehouse of that name up to date with its source and report the changes of each table.
 
-    Every table is written anew beside its old files, so a refresh that stopped is simply run again.
+    Only what changed is written. A refresh that stopped is simply run again.
     """
-    before = stored_files(spark, database)
-    load_star(spark, source_dir, database)
-    after = stored_files(spark, database)
-    return reduce(DataFrame.unionByName, [validation.table_changes(before[name], after[name], name) for name in after])
+    return refresh_star(spark, source_dir, warehouse)

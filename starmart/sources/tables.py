@@ -5,13 +5,14 @@
 * CSV folders are written with a header and RFC 4180 quoting and read back with a
   declared schema, never with inference.
 * Catalog tables are published as external tables over a fresh, versioned folder:
-  a rerun writes a new version and repoints the table, so an interrupted run never
-  leaves a half-written table behind and nothing ever appends twice.
+  a rerun writes a new version and repoints the table in place, so an interrupted run never
+  leaves a half-written or missing table behind and nothing ever appends twice.
 * JDBC extraction reads in parallel ranges of a split column.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
 from dataclasses import dataclass, field
 
@@ -99,37 +100,80 @@ def ensure_database(spark: SparkSession, database: str, location: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
 
 
+def partition_spec(columns: list[str], values: tuple[int | None, ...]) -> str:
+    """The partition of some integer values, as SQL names it."""
+    return ", ".join(f"`{c}`={'null' if v is None else v}" for c, v in zip(columns, values, strict=True))
+
+
+def partition_path(columns: list[str], values: tuple[int | None, ...]) -> str:
+    """The folder of a partition below its table's, as Spark's writer names it."""
+    return "/".join(f"{c}={'__HIVE_DEFAULT_PARTITION__' if v is None else v}" for c, v in zip(columns, values, strict=True))
+
+
+def stored_partitions(spark: SparkSession, name: str) -> set[tuple[int | None, ...]]:
+    """The values of all partitions of a table with integer partition columns."""
+    parts = [re.findall(r"=([^/]*)", r[0]) for r in spark.sql(f"SHOW PARTITIONS {name}").collect()]
+    return {tuple(None if v == "__HIVE_DEFAULT_PARTITION__" else int(v) for v in values) for values in parts}
+
+
+def switch_partitions(spark: SparkSession, name: str, folder: str, columns: list[str],
+                      new: set[tuple[int | None, ...]], gone: set[tuple[int | None, ...]] = frozenset()) -> None:
+    """Point the ``new`` partitions of a table at their folders under ``folder`` and drop those ``gone``.
+
+    All other partitions stay as they are. Each partition changes at once, and repeating
+    the call after a stop completes it.
+    """
+    stored = stored_partitions(spark, name)
+    for values in sorted(new, key=str):
+        place = f"PARTITION ({partition_spec(columns, values)})"
+        change = f"{place} SET LOCATION" if values in stored else f"ADD {place} LOCATION"
+        spark.sql(f"ALTER TABLE {name} {change} '{folder}/{partition_path(columns, values)}'")
+    for values in sorted(gone & stored, key=str):
+        spark.sql(f"ALTER TABLE {name} DROP PARTITION ({partition_spec(columns, values)})")
+    spark.catalog.refreshTable(name)
+
+
+def _same_columns(spark: SparkSession, name: str, fields: list[T.StructField], partition_by: list[str]) -> bool:
+    if not spark.catalog.tableExists(name):
+        return False
+    stored = [(c.name, c.dataType, c.isPartition) for c in spark.catalog.listColumns(name)]
+    return stored == [(f.name, f.dataType.simpleString(), f.name in partition_by) for f in fields]
+
+
 def publish_table(df: DataFrame, name: str, base_path: str,
                   partition_by: list[str] | None = None) -> DataFrame:
     """Store ``df`` as the catalog table ``name`` and return the stored table.
 
-    Each call writes a new version folder under ``base_path`` and only then points
-    the table at it, so readers never see a partial table and a rerun replaces the
-    previous result rather than appending to it. Old versions are left in place.
+    Each call writes a new version folder under ``base_path`` and only then points the table at it, in
+    one step, so readers always find the table, whole. A table partitioned by integer columns
+    switches partition by partition. Only a change of columns drops the table and makes it anew.
+    A rerun replaces the previous result rather than appending to it. Old versions are left in place.
     """
-    spark = df.sparkSession
+    spark, parts = df.sparkSession, partition_by or []
     path = f"{base_path.rstrip('/')}/v={uuid.uuid4().hex}"
-    if partition_by:
+    if parts:
         # Rows of one partition meet before the write, large partitions split by size, so the
         # number of files does not grow with the number of tasks.
-        df = df.hint("rebalance", *partition_by)
+        df = df.hint("rebalance", *parts)
     writer = df.write.mode("errorifexists").format("parquet")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.save(path)
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    if partition_by:
-        # Declare the schema from the DataFrame (partition columns last, as stored), so
-        # an empty result or an all-NULL partition column cannot change a column type.
-        fields = [f for f in df.schema.fields if f.name not in partition_by] + \
-                 [df.schema[p] for p in partition_by]
-        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
-        parts = ", ".join(f"`{p}`" for p in partition_by)
-        spark.sql(f"CREATE TABLE {name} ({cols}) USING parquet "
-                  f"PARTITIONED BY ({parts}) LOCATION '{path}'")
-        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+    (writer.partitionBy(*parts) if parts else writer).save(path)
+    # The schema comes from the DataFrame (partition columns last, as stored), so an empty result
+    # or an all-NULL partition column cannot change a column type.
+    fields = [f for f in df.schema.fields if f.name not in parts] + [df.schema[p] for p in parts]
+    if not _same_columns(spark, name, fields, parts):
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
+        split = f"PARTITIONED BY ({', '.join(f'`{p}`' for p in parts)})" if parts else ""
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {split} LOCATION '{path}'")
+        if parts:
+            spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+    elif parts:
+        written = spark.read.schema(T.StructType(fields)).parquet(path).select(*parts).distinct()
+        new = {tuple(r) for r in written.collect()}
+        switch_partitions(spark, name, path, parts, new, stored_partitions(spark, name) - new)
     else:
-        spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+        spark.catalog.refreshTable(name)
     return spark.table(name)
 
 

@@ -23,7 +23,7 @@ def folder_tables(spark, tmp_path):
         if name.startswith(("title_details", "title_ratings")):
             spark.read.parquet(f"{source}/{name}").repartition(3).write.parquet(f"{tmp_path}/{name}")
         else:
-            shutil.copy(f"{source}/{name}", f"{tmp_path}/{name}")
+            shutil.copyfile(f"{source}/{name}", f"{tmp_path}/{name}")
     return str(tmp_path), source
 
 
