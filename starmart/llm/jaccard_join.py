@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starmart.llm.textbytes import SMALL_BLOCK, Block, RangeHash, blocks, mix, read_documents, window_hashes, words
+from starmart.llm.textbytes import SMALL_BLOCK, Block, RangeHash, blocks, mix, read_documents, release_memory, window_hashes, words
 from starmart.operators.components import connected_components
 from starmart.sources.workspace import fresh_dir
 
@@ -138,6 +138,7 @@ def common_shingles(docs: DataFrame, size: int = SHINGLE_WORDS) -> np.ndarray:
                     yield report()
                     held, held_bytes = [], 0
         yield report()
+        release_memory()
 
     counts = docs.select("text").mapInArrow(count, "shingle long, copies long")
     top = (counts.groupBy("shingle").agg(F.sum("copies").alias("copies"))
@@ -161,6 +162,7 @@ def sketches(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PERCENT)
                 yield pa.RecordBatch.from_arrays(
                     [ids, *listing(keys, first, common.value, light, percent)],
                     ["doc_id", "n_shingles", "set_a", "set_b", "prefix", "subsets", "parity"])
+        release_memory()
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(sketch, SKETCH_SCHEMA)
 
@@ -239,6 +241,7 @@ def verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Data
                 part = batch.slice(block.first, block.rows)
                 keep = np.array(similar(part.column(2), part.column(3), size, percent))
                 yield pa.RecordBatch.from_arrays([part.column(i).filter(pa.array(keep)) for i in (0, 1)], ["a", "b"])
+            release_memory()
 
     return both.mapInArrow(compare, "a long, b long")
 

@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm.textbytes import read_documents
+from starmart.llm.textbytes import read_documents, release_memory
 
 SEQUENCE_TOKENS = 2048
 MAX_SEGMENTS = 64       # documents or parts of documents in one sequence
@@ -263,7 +263,8 @@ def pack_documents(docs: DataFrame, vocabulary: str, tokens: int = SEQUENCE_TOKE
                 yield piece_batch(out)
                 out = []
         yield piece_batch(out)
-        known.clear()  # the Python worker outlives its task and serves other stages too
+        known.clear()
+        release_memory()
 
     spans = [F.col(loss_spans).cast("array<struct<start:long,end:long>>")] if loss_spans else []
     return docs.select(F.col("doc_id").cast("long"), "text", *spans).mapInArrow(pack, PIECE_SCHEMA)

@@ -34,6 +34,11 @@ def read_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir.rstrip('/')}/documents.parquet")
 
 
+def release_memory() -> None:
+    """Give back what Arrow holds free; a Python worker outlives its task and serves other stages too."""
+    pa.default_memory_pool().release_unused()
+
+
 @dataclass
 class Block:
     """Rows ``first`` to ``first + len(starts) - 1`` of a batch as bytes."""
