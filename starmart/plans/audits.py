@@ -6,7 +6,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.operators import approx, audits, companies, graph, history, learn, reports, titles, validation, warehouse
+from starmart.operators import approx, audits, companies, graph, history, learn, reports, similar, titles, validation, warehouse
 from starmart.operators.cleaning import current_details, current_ratings
 from starmart.operators.load import details_now_table, ratings_now_table
 from starmart.operators.warehouse import FactInputs, fact_branches
@@ -44,6 +44,12 @@ def genre_cooccurrence(spark: SparkSession, source_dir: str) -> DataFrame:
     return audits.genre_cooccurrence(sources(spark, source_dir).movies_genres)
 
 
+def similar_films(spark: SparkSession, source_dir: str, n: int = 10) -> DataFrame:
+    """For every film the ``n`` films that share most of its cast and directors."""
+    src = sources(spark, source_dir)
+    return similar.similar_films(src.movies, src.movie_roles, src.movies_directors, n)
+
+
 def demographic_vote_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     star, _, ratings_now = linked_catalog(spark, source_dir)
     return audits.demographic_vote_profile(star.films, sources(spark, source_dir).movies_genres,

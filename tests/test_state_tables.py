@@ -15,13 +15,13 @@ def test_stopped_merge_loses_and_repeats_nothing(spark, tmp_path, monkeypatch):
     first = feed(spark, *[(f"t{i}", 1, i) for i in range(40)])
     second = feed(spark, ("t1", 2, 100), ("t2", 0, 100), ("new", 1, 7), ("newer", 1, 8))
     history.upsert_latest(first, table, path, buckets=8)
-    switch = history._switch_buckets
+    switch = history.switch_partitions
 
-    def half(spark, table, folder, buckets):
-        switch(spark, table, folder, buckets[:1])
+    def half(spark, table, folder, columns, new):
+        switch(spark, table, folder, columns, set(sorted(new)[:1]))
         raise OSError("stopped")
 
-    monkeypatch.setattr(history, "_switch_buckets", half)
+    monkeypatch.setattr(history, "switch_partitions", half)
     with pytest.raises(OSError, match="stopped"):
         history.upsert_latest(second, table, path, buckets=8)
     kept = [r.title_id for r in spark.table(table).collect()]

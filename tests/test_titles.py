@@ -26,6 +26,8 @@ def test_top_rated_titles_keep_ties(spark):
     assert [r[:3] for r in got] == [("a", "Ash", 2), ("b", None, 2), ("c", "Cove", 1)]
     assert got[2][3] == pytest.approx((3000 * 9 + 1000 * 7.2) / 4000)
     assert titles.top_rated_titles(details, ratings.limit(0)).count() == 0
+    silent = spark.createDataFrame([("z", Decimal("4.0"), 0), ("y", Decimal("8.0"), 10)], ratings.schema)
+    assert [r[0] for r in rows(titles.top_rated_titles(details, silent, min_votes=0).select("weighted_score"))] == [6.0, 8.0]
 
 
 def test_money_texts(spark):
