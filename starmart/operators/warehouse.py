@@ -18,7 +18,7 @@ from __future__ import annotations
 from dataclasses import dataclass, replace
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import add_normalized_date
@@ -27,6 +27,7 @@ from starmart.functions.text import clean_company, match_key, split_list
 from starmart.operators.cleaning import current_details, current_ratings, title_standardize
 from starmart.operators.skew import ROWS_PER_SPLIT, salted_join
 from starmart.schemas import RATING_MEASURES
+from starmart.sources.tables import add_partitions, publish_table, stored_partitions
 
 FACT_KEYS = ["movie_id", "country_id", "genre_id", "director_id", "actor_id", "role_id", "rating_id"]
 
@@ -332,19 +333,31 @@ def movie_crosswalk_relaxed(films: DataFrame, details_now: DataFrame,
                     "year_gap"))
 
 
-def append_new_films(table: str, inputs: FactInputs,
+BATCH_PARTS = ["genre_id", "film_batch"]
+
+
+def append_new_films(spark: SparkSession, table: str, base_path: str, inputs: FactInputs,
                      rows_per_split: int = ROWS_PER_SPLIT) -> DataFrame:
-    """Add the fact rows of films not yet in the stored fact ``table``; return the table.
+    """Add the fact rows of films that the stored fact ``table`` doesn't have yet; return the table.
 
-    Films already present are skipped, so adding the same batch twice adds nothing,
-    and the stored rows are never rewritten. Surrogate ids are hashes of natural
-    keys, so the new rows carry the ids a full rebuild would give them.
+    The first batch makes the table. Each batch has partitions of its own, and earlier ones are never
+    rewritten. ``<table>_films`` lists the films of each finished batch and is written last. A batch that
+    stopped half-way is not listed, so the next run replaces its partitions. Films already
+    listed are skipped, so adding a batch twice adds nothing. Surrogate ids are hashes of natural keys, so the
+    new rows carry the ids a full rebuild would give them.
     """
-    spark = inputs.films.sparkSession
-    stored = spark.table(table)
-    present = stored.select("movie_id").distinct()
-    new_films = inputs.films.select("movie_id").join(present, "movie_id", "left_anti")
-    rows = fact_table(FactInputs(**{**inputs.__dict__, "films": new_films}), rows_per_split)
-    rows.select(*stored.columns).write.insertInto(table)
-    spark.catalog.refreshTable(table)
+    ledger = f"{table}_films"
+    films, batch = inputs.films.select("movie_id"), 0
+    if spark.catalog.tableExists(ledger):
+        films = films.join(spark.table(ledger).select("movie_id"), "movie_id", "left_anti")
+        batch = 1 + max(b for b, in stored_partitions(spark, ledger))
+    if batch == 0 or not films.isEmpty():
+        rows = fact_table(inputs_of(inputs, films), rows_per_split).withColumn("film_batch", F.lit(batch))
+        listed = films.withColumn("film_batch", F.lit(batch))
+        for df, name, parts in ((rows, table, BATCH_PARTS), (listed, ledger, ["film_batch"])):
+            place = f"{base_path.rstrip('/')}/{name.split('.')[-1].strip('`')}"
+            if batch == 0:
+                publish_table(df, name, place, parts)
+            else:
+                add_partitions(df, name, place, parts, {p for p in stored_partitions(spark, name) if p[-1] == batch})
     return spark.table(table).select(*FACT_KEYS)

@@ -14,18 +14,21 @@ from starmart.sources.workspace import fresh_dir
 from starmart.streaming import feeds
 
 
+FILES_PER_BATCH = 100   # each batch rewrites what it touches of a state table, so few large ones cost less
+
+
 def _raw_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     """The source tables with the schema stored in their files (types and nullability)."""
     return {name: spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
             for name in SOURCE_SCHEMAS}
 
 
-def _feed(spark: SparkSession, source_dir: str, name: str, schema) -> DataFrame:
+def _feed(spark: SparkSession, source_dir: str, name: str, schema, files_per_batch: int) -> DataFrame:
     """One source table as a stream of its files, whether it is stored as one file or as a folder.
 
     The bracket makes the path a pattern, which a stream accepts for a single file too.
     """
-    return feeds.read_feed(spark, f"{source_dir.rstrip('/')}/{name}.parque[t]", schema, max_files_per_trigger=1)
+    return feeds.read_feed(spark, f"{source_dir.rstrip('/')}/{name}.parque[t]", schema, max_files_per_trigger=files_per_batch)
 
 
 def csv_roundtrip(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -90,41 +93,54 @@ def dashboard_reports_refresh(spark: SparkSession, source_dir: str) -> DataFrame
     return spark.createDataFrame(counts, "report_name string, row_count bigint")
 
 
-def details_stream_preprocess(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Stream the title feed through preprocessing into an append-only Parquet folder."""
-    out, ck = fresh_dir(spark, "streams", "preprocessed"), fresh_dir(spark, "streams", "ck")
-    feed = _feed(spark, source_dir, "title_details", TITLE_DETAILS)
-    feeds.preprocess_stream(feed, out, ck)
+def details_stream_preprocess(spark: SparkSession, source_dir: str, out: str | None = None, progress: str | None = None,
+                              files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Stream the title feed through preprocessing into an append-only Parquet folder.
+
+    With the same ``out`` and ``progress`` folders, the next run goes on where the last one stopped.
+    """
+    out, progress = out or fresh_dir(spark, "streams", "preprocessed"), progress or fresh_dir(spark, "streams", "progress")
+    feeds.preprocess_stream(_feed(spark, source_dir, "title_details", TITLE_DETAILS, files_per_batch), out, progress)
     return spark.read.schema(TITLE_DETAILS).parquet(out)
 
 
-def title_feed_stream_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Stream the title feed, passing each (title, export) row on once."""
-    out, ck = fresh_dir(spark, "streams", "deduplicated"), fresh_dir(spark, "streams", "ck")
-    feed = _feed(spark, source_dir, "title_details", TITLE_DETAILS)
-    feeds.dedup_stream(feed, out, ck)
+def title_feed_stream_dedup(spark: SparkSession, source_dir: str, out: str | None = None, progress: str | None = None,
+                            files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Stream the title feed, passing each (title, export) row on once, in later runs with the same folders too."""
+    out, progress = out or fresh_dir(spark, "streams", "deduplicated"), progress or fresh_dir(spark, "streams", "progress")
+    feeds.dedup_stream(_feed(spark, source_dir, "title_details", TITLE_DETAILS, files_per_batch), out, progress)
     return spark.read.schema(TITLE_DETAILS).parquet(out)
 
 
-def ratings_stream_latest(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Stream the rating feed into a current-state table of the latest rating per title."""
-    location = warehouse_location(spark)
-    db = new_database_name("ratings_live")
-    ensure_database(spark, db, f"{location}/{db}.db")
-    feed = _feed(spark, source_dir, "title_ratings", TITLE_RATINGS)
-    feeds.latest_stream(feed, f"{db}.current", f"{location}/{db}.db/current",
-                        fresh_dir(spark, "streams", "ck"))
-    return spark.table(f"{db}.current").drop(BUCKET)
+def _stream_table(spark: SparkSession, database: str, table: str) -> tuple[str, str]:
+    """The name and folder of a table that a stream keeps up to date."""
+    location = f"{warehouse_location(spark)}/{database}.db"
+    ensure_database(spark, database, location)
+    return f"{database}.{table}", f"{location}/{table}"
 
 
-def ratings_stream_daily_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Stream the rating feed into per-export-day row and vote counts."""
-    location = warehouse_location(spark)
-    db = new_database_name("ratings_daily")
-    ensure_database(spark, db, f"{location}/{db}.db")
-    feed = _feed(spark, source_dir, "title_ratings", TITLE_RATINGS)
-    feeds.daily_counts_stream(feed, f"{db}.daily", f"{location}/{db}.db/daily",
-                              fresh_dir(spark, "streams", "ck"))
-    return spark.table(f"{db}.daily").orderBy("day")
+def _current(spark: SparkSession, table: str) -> DataFrame:
+    """The table as it is now. Streams write from sessions of their own, whose changes this one has not seen yet."""
+    spark.catalog.refreshTable(table)
+    return spark.table(table)
 
 
+def ratings_stream_latest(spark: SparkSession, source_dir: str, database: str | None = None, progress: str | None = None,
+                          files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Stream the rating feed into a table of the latest rating per title.
+
+    With the same ``database`` and ``progress`` folder, the next run goes on where the last one stopped.
+    """
+    table, folder = _stream_table(spark, database or new_database_name("ratings_live"), "current")
+    feed = _feed(spark, source_dir, "title_ratings", TITLE_RATINGS, files_per_batch)
+    feeds.latest_stream(feed, table, folder, progress or fresh_dir(spark, "streams", "progress"))
+    return _current(spark, table).drop(BUCKET)
+
+
+def ratings_stream_daily_counts(spark: SparkSession, source_dir: str, database: str | None = None, progress: str | None = None,
+                                files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Stream the rating feed into row and vote counts per export day, resumed like the latest ratings."""
+    table, folder = _stream_table(spark, database or new_database_name("ratings_daily"), "daily")
+    feed = _feed(spark, source_dir, "title_ratings", TITLE_RATINGS, files_per_batch)
+    feeds.daily_counts_stream(feed, table, folder, progress or fresh_dir(spark, "streams", "progress"))
+    return _current(spark, table).orderBy("day")

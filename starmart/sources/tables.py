@@ -133,6 +133,15 @@ def switch_partitions(spark: SparkSession, name: str, folder: str, columns: list
     spark.catalog.refreshTable(name)
 
 
+def add_partitions(df: DataFrame, name: str, base_path: str, columns: list[str],
+                   replaced: set[tuple[int | None, ...]] = frozenset()) -> None:
+    """Store ``df`` as new partitions of a table, in the place of those ``replaced``."""
+    spark, folder = df.sparkSession, f"{base_path.rstrip('/')}/v={uuid.uuid4().hex}"
+    df.hint("rebalance", *columns).write.partitionBy(*columns).parquet(folder)
+    new = {tuple(r) for r in spark.read.schema(df.schema).parquet(folder).select(*columns).distinct().collect()}
+    switch_partitions(spark, name, folder, columns, new, replaced - new)
+
+
 def _same_columns(spark: SparkSession, name: str, fields: list[T.StructField], partition_by: list[str]) -> bool:
     if not spark.catalog.tableExists(name):
         return False

@@ -11,6 +11,7 @@ from starmart.operators.companies import company_key
 from starmart.operators.components import connected_components
 from starmart.plans import io as jobs
 from starmart.plans import reports
+from starmart.operators.validation import table_checksum
 from starmart.schemas import TITLE_DETAILS
 from starmart.sources.tables import csv_scan, csv_sink
 
@@ -34,6 +35,22 @@ def test_stream_reads_tables_of_many_files(spark, folder_tables, job):
     assert count == job(spark, source).count() > 0
 
 
+@pytest.mark.parametrize("job", [jobs.title_feed_stream_dedup, jobs.ratings_stream_latest, jobs.details_stream_preprocess,
+                                 jobs.ratings_stream_daily_counts])
+def test_stream_goes_on_with_new_files(spark, tiny, tmp_path, job):
+    """Half of the files arrive after the first run."""
+    name = "title_ratings" if "ratings" in job.__name__ else "title_details"
+    whole = spark.read.parquet(f"{tiny}/{name}.parquet")
+    parts = [whole.where(F.crc32("title_id") % 4 == i) for i in range(4)]
+    place = {"database": f"resumed_{job.__name__}"} if name == "title_ratings" else {"out": f"{tmp_path}/out"}
+    for half in (parts[:2], parts[2:]):
+        for part in half:
+            part.coalesce(1).write.mode("append").parquet(f"{tmp_path}/{name}.parquet")
+        got = job(spark, str(tmp_path), progress=f"{tmp_path}/progress", files_per_batch=1, **place)
+    expected = job(spark, tiny)
+    assert table_checksum(got).first() == table_checksum(expected).first()
+
+
 def test_changed_source_changes_the_warehouse(spark, folder_tables):
     folder, _ = folder_tables
     before = reports.dim_actors(spark, folder).count()

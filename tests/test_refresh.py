@@ -9,6 +9,7 @@ from starmart.operators import refresh
 from starmart.operators.load import read_star, warehouse_load
 from starmart.operators.validation import table_checksum
 from starmart.operators.warehouse import Star
+from starmart.sources import tables
 from starmart.sources.tables import load_sources, publish_table
 
 
@@ -44,15 +45,15 @@ def test_refresh_equals_a_full_load(spark, states, tmp_path, monkeypatch):
     def stopped(*args, **kwargs):
         raise InterruptedError
 
-    switch = refresh.switch_partitions
+    switch = tables.switch_partitions
 
     def half_switched(spark, table, folder, columns, new, gone):
         switch(spark, table, folder, columns, set(sorted(new, key=str)[:len(new) // 2]))
         raise InterruptedError
 
-    for name, fault in (("dim_genres", stopped), ("fact_table", stopped), ("switch_partitions", half_switched)):
+    for module, name, fault in ((refresh, "dim_genres", stopped), (refresh, "fact_table", stopped), (tables, "switch_partitions", half_switched)):
         with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-            patch.setattr(refresh, name, fault)
+            patch.setattr(module, name, fault)
             refresh.refresh_warehouse(spark, after, "live", str(tmp_path))
     report = {r.table_name: r for r in refresh.refresh_warehouse(spark, after, "live", str(tmp_path)).collect()}
     assert contents(read_star(spark, "live")) == expected != old

@@ -14,11 +14,11 @@ from starmart.operators.warehouse import (
     build_star,
     dim_roles,
     fact_branches,
-    fact_table,
     movie_crosswalk,
 )
 from starmart.plans.context import loaded_star
-from starmart.sources.tables import load_sources, publish_table
+from starmart.sources import tables
+from starmart.sources.tables import load_sources
 
 
 def rows(df):
@@ -111,7 +111,7 @@ def test_subtotals_add_up(star):
     assert per_decade == out.where("grouping_id = 7").first()["total_votes"]
 
 
-def test_incremental_append_equals_full_build(spark, odd, star):
+def test_incremental_append_equals_full_build(spark, odd, star, monkeypatch):
     database, s = star
     src = load_sources(spark, odd)
     d, r = details_now_table(spark, database), ratings_now_table(spark, database)
@@ -124,11 +124,21 @@ def test_incremental_append_equals_full_build(spark, odd, star):
     first = (F.col("movie_id") % 3) != 0
     spark.sql("CREATE DATABASE IF NOT EXISTS incr_test")
     base = spark.conf.get("spark.sql.warehouse.dir")
-    publish_table(fact_table(inputs(first)), "incr_test.fact", f"{base}/incr_fact",
-                  partition_by=["genre_id"])
-    append_new_films("incr_test.fact", inputs(~first))
-    again = append_new_films("incr_test.fact", inputs(~first))
-    assert digest(again) == digest(s.fact_table)
+    append_new_films(spark, "incr_test.fact", base, inputs(first))
+    files = set(spark.table("incr_test.fact").inputFiles())
+    switch = tables.switch_partitions
+
+    def half(spark, name, folder, columns, new, gone):
+        switch(spark, name, folder, columns, set(sorted(new, key=str)[::2]))
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(tables, "switch_partitions", half)
+        append_new_films(spark, "incr_test.fact", base, inputs(~first))
+    for _ in range(2):
+        again = append_new_films(spark, "incr_test.fact", base, inputs(~first))
+        assert digest(again) == digest(s.fact_table)
+    assert files < set(spark.table("incr_test.fact").inputFiles())
 
 
 def test_crosswalk_keeps_unmatched_and_multiple(spark):
