@@ -261,15 +261,19 @@ def similar(one: pa.Array, two: pa.Array, size: int, percent: int) -> np.ndarray
 
 
 def shared_lists(sets: DataFrame, percent: int) -> DataFrame:
-    """Inverted lists of sets (doc_id, n_shingles, prefix), as far as they can hold a link.
+    """Inverted lists of sets (doc_id, n_shingles, prefix) that have more than one member."""
+    lists = sets.select("doc_id", F.col("n_shingles").cast("int").alias("n"), F.posexplode("prefix").alias("place", "shingle"))
+    lists = lists.withColumn("members", F.count(F.lit(1)).over(Window.partitionBy("shingle"))).where("members > 1").drop("members")
+    return lists.withColumn("reach", F.expr(reach(percent)))
+
 
-    An entry stays if the smallest set that can be the smaller of a pair there is within its reach.
+def candidates(lists: DataFrame) -> DataFrame:
+    """Pairs of entries x and y of one list that can link if its shingle is the first that they share.
+
+    Only sets that reach their own size can be the smaller one, so most lists of common shingles have none.
     """
-    lists = sets.select("doc_id", F.col("n_shingles").cast("int").alias("n"), F.posexplode("prefix").alias("place", "shingle"))
-    lists = lists.withColumn("reach", F.expr(reach(percent)))
-    whole = Window.partitionBy("shingle")
-    lists = lists.withColumn("smallest", F.min(F.expr("if(reach >= n, n, null)")).over(whole)).where("reach >= smallest")
-    return lists.withColumn("members", F.count(F.lit(1)).over(whole)).where("members > 1").drop("smallest", "members")
+    return lists.alias("x").join(lists.where("reach >= n").alias("y"), "shingle").where(
+        F.expr("x.doc_id <> y.doc_id and x.reach >= y.n and y.reach >= x.n"))
 
 
 def link_components(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
@@ -314,8 +318,7 @@ def link_components(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = P
         "shingle", "doc_id", "n", "place", "reach", "parity", F.coalesce("component", "doc_id").alias("component"))
     split = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
     open_lists = placed.join(split.select("shingle"), "shingle", "left_semi")
-    rest = (open_lists.alias("x").join(open_lists.where("reach >= n").alias("y"), "shingle")
-            .where(F.expr("x.component <> y.component and x.reach >= y.n and y.reach >= x.n") & may_link("x", "y", percent))
+    rest = (candidates(open_lists).where(F.expr("x.component <> y.component") & may_link("x", "y", percent))
             .select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b"))
             .distinct().join(pairs, ["a", "b"], "left_anti"))
     rest.write.parquet(f"{folder}/more_pairs")

@@ -185,9 +185,7 @@ def test_texts_of_one_template_form_no_pairs(spark):
     for n in (500, 4000):   # order numbers are made up for the test
         docs = spark.range(n).select(F.col("id").alias("doc_id"), F.concat(F.lit(head), F.format_string(" order%d ", "id"), F.lit(tail)).alias("text"))
         sets = jaccard_join.sketches(docs).select("doc_id", "n_shingles", "prefix")
-        lists = jaccard_join.shared_lists(sets, jaccard_join.PERCENT).groupBy("shingle").agg(
-            (F.count(F.lit(1)) * F.count_if(F.expr("reach >= n"))).alias("pairs"))
-        formed.append(lists.agg(F.coalesce(F.sum("pairs"), F.lit(0))).first()[0] / n)
+        formed.append(jaccard_join.candidates(jaccard_join.shared_lists(sets, jaccard_join.PERCENT)).count() / n)
     assert formed[1] <= formed[0] + 1
     assert jaccard_join.link_components(docs).where("component_id <> doc_id").isEmpty()
 
