@@ -32,7 +32,7 @@ SHINGLE_WORDS = 4
 PERCENT = 85              # links need 100 * intersection >= PERCENT * union
 LIST_COST = 8             # cost of one entry in an inverted list, in listed subsets
 COMMON_SHINGLES = 200_000  # shingles known as common, at most; they only set the order
-COMMON_BYTES = 4 << 20   # text over which a task counts shingles before it reports them
+COMMON_BYTES = 16 << 20   # text over which a task counts shingles before it reports them
 LOCAL_COPIES = 4          # documents there that make a shingle common
 
 PARITY_LONGS = 8          # 64-bit words of each set's parity bitmap
@@ -113,7 +113,7 @@ def row_edges(keys: np.ndarray, rows: int) -> np.ndarray:
     return np.append(np.searchsorted(keys, np.arange(rows, dtype=np.uint64) << ROW_SHIFT), len(keys))
 
 
-def common_shingles(docs: DataFrame, size: int = SHINGLE_WORDS) -> np.ndarray:
+def common_shingles(docs: DataFrame, size: int = SHINGLE_WORDS, counted: int = COMMON_BYTES) -> np.ndarray:
     """Shingles that many documents share, such as those of a licence or a page footer.
 
     Their lists would be long, so the global order puts them last. The result of the join does
@@ -134,7 +134,7 @@ def common_shingles(docs: DataFrame, size: int = SHINGLE_WORDS) -> np.ndarray:
             for block in blocks(batch.column(0), SMALL_BLOCK):
                 held.append(shingle_sets(block, size)[0] & VALUE)
                 held_bytes += len(block.data)
-                if held_bytes >= COMMON_BYTES:
+                if held_bytes >= counted:
                     yield report()
                     held, held_bytes = [], 0
         yield report()
@@ -149,9 +149,9 @@ def common_shingles(docs: DataFrame, size: int = SHINGLE_WORDS) -> np.ndarray:
 SKETCH_SCHEMA = "doc_id long, n_shingles long, set_a long, set_b long, prefix array<long>, subsets array<long>, parity array<long>"
 
 
-def sketches(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
+def sketches(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PERCENT, counted: int = COMMON_BYTES) -> DataFrame:
     """Per document: set size, a 128-bit hash of the set, and the keys under which it is listed."""
-    common = docs.sparkSession.sparkContext.broadcast(common_shingles(docs, size))
+    common = docs.sparkSession.sparkContext.broadcast(common_shingles(docs, size, counted))
     light = light_boundary(percent)
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -276,16 +276,19 @@ def candidates(lists: DataFrame) -> DataFrame:
         F.expr("x.doc_id <> y.doc_id and x.reach >= y.n and y.reach >= x.n"))
 
 
-def link_components(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
+def link_components(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PERCENT, counted: int = COMMON_BYTES) -> DataFrame:
     """The component of each document in the graph of all similar pairs.
 
     ``docs`` needs doc_id (unique) and text. One row per document: doc_id, n_shingles,
     component_id (the smallest doc_id that links reach). NULL, empty and blank texts have no
     shingles and stay alone. An empty table gives an empty result.
+
+    ``counted`` is the text in bytes over which a task counts common shingles. Less takes less memory, but
+    more pairs are compared; the result is the same.
     """
     spark = docs.sparkSession
     folder = fresh_dir(spark, "jaccard")
-    sketches(docs, size, percent).write.parquet(f"{folder}/sketches")
+    sketches(docs, size, percent, counted).write.parquet(f"{folder}/sketches")
     stored = spark.read.parquet(f"{folder}/sketches")
     sets = (stored.where("n_shingles > 0").groupBy("set_a", "set_b")
             .agg(F.min_by(F.struct("doc_id", "n_shingles", "prefix"), "doc_id").alias("s"))
