@@ -56,7 +56,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     The smallest doc_id of a group stays. Texts without words are near copies of nothing and all stay.
     """
-    groups = jaccard_join.link_components(docs, size=5, percent=80)
+    groups = jaccard_join.link_components(docs, size=5, percent=80, counted=4 << 20)  # workers hold other stages' models too
     first = groups.where("doc_id = component_id").select("doc_id")
     return docs.join(first, "doc_id", "left_semi").select(docs.columns)
 
