@@ -6,7 +6,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.operators import approx, audits, companies, graph, history, learn, reports, similar, titles, validation, warehouse
+from starmart.operators import approx, audits, collaborations, companies, corrections, graph, history, learn, reports, similar, titles, validation, warehouse
 from starmart.operators.cleaning import current_details, current_ratings
 from starmart.operators.load import details_now_table, ratings_now_table
 from starmart.operators.warehouse import FactInputs, fact_branches
@@ -50,6 +50,12 @@ def similar_films(spark: SparkSession, source_dir: str, n: int = 10) -> DataFram
     return similar.similar_films(src.movies, src.movie_roles, src.movies_directors, n)
 
 
+def frequent_collaborations(spark: SparkSession, source_dir: str, min_films: int = 3) -> DataFrame:
+    """Directors and actors who share at least ``min_films`` films."""
+    src = sources(spark, source_dir)
+    return collaborations.frequent_collaborations(src.movies, src.movie_roles, src.movies_directors, min_films)
+
+
 def demographic_vote_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     star, _, ratings_now = linked_catalog(spark, source_dir)
     return audits.demographic_vote_profile(star.films, sources(spark, source_dir).movies_genres,
@@ -167,6 +173,14 @@ def title_year_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
                                        read_source(spark, source_dir, name, FEED_SCHEMAS[name]))
 
 
+def title_date_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the current titles, correct their dates from the date feed and list the dates."""
+    db, path = _state_db(spark, "dated_titles")
+    history.upsert_latest(sources(spark, source_dir).title_details, f"{db}.current", f"{path}/current")
+    name = "title_date_exports"
+    return corrections.correct_dates(read_source(spark, source_dir, name, FEED_SCHEMAS[name]), f"{db}.current", f"{path}/current")
+
+
 def film_year_repair(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store the film table with missing years filled from titles of the same name."""
     src = sources(spark, source_dir)

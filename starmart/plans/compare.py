@@ -9,14 +9,14 @@ import math
 import duckdb
 import pandas as pd
 
-from starmart.schemas import SOURCE_SCHEMAS
+from starmart.schemas import FEED_SCHEMAS, SOURCE_SCHEMAS
 
 
 def duckdb_result(source_dir: str, sql: str) -> pd.DataFrame:
     con = duckdb.connect()
     try:
         con.execute("SET TimeZone = 'UTC'")
-        for name in SOURCE_SCHEMAS:
+        for name in SOURCE_SCHEMAS | FEED_SCHEMAS:
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{source_dir}/{name}.parquet')")
         return con.execute(sql).df()
     finally:

@@ -15,6 +15,7 @@ from starmart.streaming import feeds
 
 
 FILES_PER_BATCH = 100   # each batch rewrites what it touches of a state table, so few large ones cost less
+PAIRS = "title_id string, exported_at timestamp, title string, votes bigint, mean_vote decimal(3,1), total_votes bigint"
 
 
 def _raw_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
@@ -112,6 +113,15 @@ def title_feed_stream_dedup(spark: SparkSession, source_dir: str, out: str | Non
     return spark.read.schema(TITLE_DETAILS).parquet(out)
 
 
+def title_rating_stream_pairs(spark: SparkSession, source_dir: str, out: str | None = None, progress: str | None = None,
+                              files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Stream both feeds and pair exports of the same title and time, resumed like the title feed."""
+    out, progress = out or fresh_dir(spark, "streams", "pairs"), progress or fresh_dir(spark, "streams", "progress")
+    feeds.pair_stream(_feed(spark, source_dir, "title_details", TITLE_DETAILS, files_per_batch),
+                      _feed(spark, source_dir, "title_ratings", TITLE_RATINGS, files_per_batch), out, progress)
+    return spark.read.schema(PAIRS).parquet(out)
+
+
 def _stream_table(spark: SparkSession, database: str, table: str) -> tuple[str, str]:
     """The name and folder of a table that a stream keeps up to date."""
     location = f"{warehouse_location(spark)}/{database}.db"

@@ -61,6 +61,20 @@ def dedup_stream(feed: DataFrame, out_dir: str, checkpoint_dir: str,
     return _run(writer, wait)
 
 
+def pair_stream(details: DataFrame, ratings: DataFrame, out_dir: str, checkpoint_dir: str,
+                wait: bool = True) -> StreamingQuery:
+    """Append each title export to ``out_dir`` once, with the rating exported at the same time.
+
+    Whichever of the two comes first waits in the state store, for however long it takes.
+    """
+    keys = ["title_id", "exported_at"]
+    titles = details.select(*keys, "title", "votes").dropDuplicates(keys)
+    rated = ratings.select(*keys, "mean_vote", "total_votes").dropDuplicates(keys)
+    writer = (titles.join(rated, keys).writeStream.format("parquet").outputMode("append")
+              .option("checkpointLocation", checkpoint_dir).option("path", out_dir))
+    return _run(writer, wait)
+
+
 def latest_stream(feed: DataFrame, table: str, base_path: str, checkpoint_dir: str,
                   key: str = "title_id", order_col: str = "exported_at",
                   wait: bool = True) -> StreamingQuery:

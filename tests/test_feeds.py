@@ -136,3 +136,22 @@ def test_history_table_merges_late_rows(spark, odd):
     history.history_into_state(late, "history_test.h", base)
     got = history.history_into_state(early, "history_test.h", base)
     assert digest(got) == digest(history.history_versions(ratings))
+
+
+def test_pairs_wait_for_late_partners_and_runs_resume(spark, odd, feeds_dir):
+    src = load_sources(spark, odd)
+    landing, out, ck = fresh_dir(spark, "pair_landing"), fresh_dir(spark, "pairs"), fresh_dir(spark, "pair_ck")
+    details, ratings = src.title_details, src.title_ratings
+    early = F.hour("exported_at") < 12
+
+    def run():
+        feeds.pair_stream(feeds.read_feed(spark, f"{landing}/details", TITLE_DETAILS), feeds.read_feed(spark, f"{landing}/ratings", TITLE_RATINGS), out, ck)
+
+    # Half of the titles come before their ratings, the others after them.
+    for part, titles, rated in (("a", early, ~early), ("b", ~early, early), ("again", early, early)):
+        details.where(titles).write.parquet(f"{landing}/details/part={part}")
+        ratings.where(rated).write.parquet(f"{landing}/ratings/part={part}")
+        run()
+    keys = ["title_id", "exported_at"]
+    want = details.select(*keys, "title", "votes").distinct().join(ratings.select(*keys, "mean_vote", "total_votes").distinct(), keys)
+    assert want.count() and digest(spark.read.schema(want.schema).parquet(out)) == digest(want)
