@@ -6,7 +6,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.operators import approx, audits, collaborations, companies, corrections, graph, history, learn, reports, similar, titles, validation, warehouse
+from starmart.operators import approx, audits, collaborations, companies, corrections, graph, history, learn, matching, reports, similar, titles, validation, warehouse
 from starmart.operators.cleaning import current_details, current_ratings
 from starmart.operators.load import details_now_table, ratings_now_table
 from starmart.operators.warehouse import FactInputs, fact_branches
@@ -158,6 +158,15 @@ def crosswalk_review(spark: SparkSession, source_dir: str) -> DataFrame:
     return audits.crosswalk_review(star.films, details_now, star.crosswalk, relaxed)
 
 
+def crosswalk_one_to_one(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the links between both catalogs with at most one partner on either side."""
+    star, details_now, ratings_now = linked_catalog(spark, source_dir)
+    scored = matching.score_links(star.crosswalk, sources(spark, source_dir).movies, sources(spark, source_dir).movies_genres,
+                                  details_now, ratings_now)
+    db, path = _state_db(spark, "settled")
+    return publish_table(matching.settle_links(scored), f"{db}.links", f"{path}/links")
+
+
 def top_rated_titles(spark: SparkSession, source_dir: str, n: int = 250, min_votes: int = 1000) -> DataFrame:
     src = sources(spark, source_dir)
     return titles.top_rated_titles(current_details(src.title_details), current_ratings(src.title_ratings), n, min_votes)
