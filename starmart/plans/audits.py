@@ -6,7 +6,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.operators import approx, audits, collaborations, companies, corrections, graph, history, learn, matching, reports, similar, titles, validation, warehouse
+from starmart.operators import approx, audits, collaborations, companies, corrections, correlations, graph, history, learn, matching, reports, similar, titles, validation, warehouse
 from starmart.operators.cleaning import current_details, current_ratings
 from starmart.operators.load import details_now_table, ratings_now_table
 from starmart.operators.warehouse import FactInputs, fact_branches
@@ -176,6 +176,13 @@ def title_returns(spark: SparkSession, source_dir: str) -> DataFrame:
     return titles.title_returns(current_details(sources(spark, source_dir).title_details))
 
 
+def measure_correlations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How rank, votes, money, length and reviews of linked films move together, for every pair of measures."""
+    star, details_now, ratings_now = linked_catalog(spark, source_dir)
+    measures = correlations.film_measures(warehouse.film_links(star.films, details_now), ratings_now)
+    return correlations.correlate(measures, ["movie_id", "title_id"], correlations.FILM_MEASURES)
+
+
 def title_year_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
     name = "title_date_exports"
     return titles.title_year_conflicts(sources(spark, source_dir).title_details,
