@@ -39,6 +39,7 @@ from starmart.sources.tables import ensure_database, publish_table
 
 FILMS_PER_GROUP = 250_000   # films whose fact rows a refresh rewrites together
 FACT_PARTS = ["genre_id", "film_group"]
+REFRESH_NOTES = ("refresh_began", "before_refresh", "rollback_counts")   # of refreshes since the last load
 
 
 def film_group(groups: int) -> Column:
@@ -71,6 +72,8 @@ def warehouse_load(spark: SparkSession, src, database: str, location: str,
     stage = f"{database}_stage"
     for db in (database, stage):
         ensure_database(spark, db, f"{location}/{db}.db")
+    for name in REFRESH_NOTES:
+        spark.sql(f"DROP TABLE IF EXISTS `{stage}`.`{name}`")
 
     first = _in_parallel({
         "details_now": lambda: _publish(current_details(src.title_details), stage, "details_now",

@@ -18,6 +18,7 @@ from starmart.schemas import SOURCE_SCHEMAS
 from starmart.operators.cleaning import current_details, current_ratings
 from starmart.operators.load import details_now_table, ratings_now_table, read_star, warehouse_load
 from starmart.operators.refresh import refresh_warehouse
+from starmart.operators.rollback import rollback_refresh
 from starmart.operators.warehouse import Star, build_star
 from starmart.sources.tables import Sources, ensure_database, load_sources
 from starmart.sources.workspace import work_dir
@@ -94,6 +95,12 @@ def refresh_star(spark: SparkSession, source_dir: str, database: str) -> DataFra
     return report
 
 
+def rollback_star(spark: SparkSession, database: str) -> DataFrame:
+    """Undo the last refresh of ``database``, which from then on holds no present source."""
+    spark.sql(f"ALTER DATABASE `{database}` SET DBPROPERTIES ('source_state' = 'rolled back')")
+    return rollback_refresh(spark, database, warehouse_location(spark))
+
+
 def loaded_star(spark: SparkSession, source_dir: str) -> tuple[str, Star]:
     """The stored star schema of ``source_dir``, loaded on first use and after a change of its files."""
     with _LOCK:

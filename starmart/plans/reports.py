@@ -16,6 +16,7 @@ from starmart.plans.context import (
     loaded_star,
     new_database_name,
     refresh_star,
+    rollback_star,
     sources,
     warehouse_location,
 )
@@ -324,3 +325,8 @@ def warehouse_refresh(spark: SparkSession, source_dir: str, warehouse: str = WAR
     Only what changed is written. A refresh that stopped is simply run again.
     """
     return refresh_star(spark, source_dir, warehouse)
+
+
+def warehouse_rollback(spark: SparkSession, source_dir: str, warehouse: str = WAREHOUSE_DATABASE) -> DataFrame:
+    """Return the stored warehouse of that name to its state before the last refresh, without reading the source."""
+    return rollback_star(spark, warehouse)

@@ -100,6 +100,11 @@ def ensure_database(spark: SparkSession, database: str, location: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
 
 
+def table_folder(spark: SparkSession, name: str) -> str:
+    """The folder that holds the present version of an unpartitioned table."""
+    return spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first()["data_type"]
+
+
 def partition_spec(columns: list[str], values: tuple[int | None, ...]) -> str:
     """The partition of some integer values, as SQL names it."""
     return ", ".join(f"`{c}`={'null' if v is None else v}" for c, v in zip(columns, values, strict=True))
