@@ -146,7 +146,7 @@ def common_shingles(docs: DataFrame, size: int = SHINGLE_WORDS, counted: int = C
     return np.sort(top.column(0).to_numpy().astype(np.uint64))
 
 
-SKETCH_SCHEMA = "doc_id long, n_shingles long, set_a long, set_b long, prefix array<long>, subsets array<long>, parity array<long>"
+SKETCH_SCHEMA = "doc_id long, n_shingles long, set_a long, set_b long, prefix array<long>, subsets array<long>, parity array<long>, wide array<long>"
 
 
 def sketches(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PERCENT, counted: int = COMMON_BYTES) -> DataFrame:
@@ -161,7 +161,7 @@ def sketches(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PERCENT,
                 ids = batch.column(0).slice(block.first, block.rows)
                 yield pa.RecordBatch.from_arrays(
                     [ids, *listing(keys, first, common.value, light, percent)],
-                    ["doc_id", "n_shingles", "set_a", "set_b", "prefix", "subsets", "parity"])
+                    ["doc_id", "n_shingles", "set_a", "set_b", "prefix", "subsets", "parity", "wide"])
         release_memory()
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(sketch, SKETCH_SCHEMA)
@@ -188,7 +188,7 @@ def listing(keys: np.ndarray, first: np.ndarray, common: np.ndarray, light: int,
     subsets = [subset_keys(value[first[r]:first[r + 1]], light, percent) if 0 < counts[r] <= light else [] for r in range(len(counts))]
     return [pa.array(counts.astype(np.int64)), pa.array(sums[0]), pa.array(sums[1]),
             pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(ordered[take])),
-            pa.array(subsets, pa.list_(pa.int64())), parity_bitmaps(value, counts)]
+            pa.array(subsets, pa.list_(pa.int64())), parity_bitmaps(value, counts), wide_bitmaps(value, counts)]
 
 
 def parity_bitmaps(value: np.ndarray, counts: np.ndarray) -> pa.Array:
@@ -204,6 +204,35 @@ def parity_bitmaps(value: np.ndarray, counts: np.ndarray) -> pa.Array:
                                     pa.array(np.packbits(odd, bitorder="little").view(np.int64)))
 
 
+def wide_bitmaps(value: np.ndarray, counts: np.ndarray) -> pa.Array:
+    """Parity bitmaps as wide as the sets are large; empty for sets that :func:`parity_bitmaps` tells apart.
+
+    The number of cells is a power of two, so the halves of a bitmap, combined by exclusive or, are the narrower one.
+    """
+    cells = np.where(counts > 64 * PARITY_LONGS, 1 << np.ceil(np.log2(np.maximum(counts, 1))).astype(np.int64), 0)
+    first = np.concatenate(([0], np.cumsum(cells)))
+    large = np.repeat(cells > 0, counts)
+    within = mix(value[large]) & (np.repeat(cells, counts)[large] - 1).astype(np.uint64)
+    odd = np.bincount(np.repeat(first[:-1], counts)[large] + within.astype(np.int64), minlength=first[-1]) & 1
+    return pa.ListArray.from_arrays(pa.array((first // 64).astype(np.int32)),
+                                    pa.array(np.packbits(odd.astype(bool), bitorder="little").view(np.int64)))
+
+
+def not_apart(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) that wide bitmaps of ``sets`` allow to link; never leaves out a pair that does.
+
+    Long texts of one kind share lists without being similar. This drops them before their texts are moved.
+    """
+    wide = sets.where("size(wide) > 0")
+    sides = [wide.select(F.col("doc_id").alias(x), F.col("n_shingles").alias(f"n_{x}"), F.col("wide").alias(f"wide_{x}")) for x in "ab"]
+    half = "zip_with(slice({0}, 1, size({0}) div 2), slice({0}, size({0}) div 2 + 1, size({0}) div 2), (p, q) -> p ^ q)"
+    one, two = (f"if(size(wide_{x}) > size(wide_{y}), {half.format(f'wide_{x}')}, wide_{x})" for x, y in ("ab", "ba"))
+    differ = f"aggregate(zip_with({one}, {two}, (p, q) -> bit_count(p ^ q)), 0, (total, bits) -> total + bits)"
+    apart = f"n_a + n_b - 2 * ceil({percent} * (n_a + n_b) / {100 + percent})"
+    return (pairs.join(sides[0], "a", "left").join(sides[1], "b", "left")
+            .where(f"coalesce({differ} <= {apart}, true)").select("a", "b"))
+
+
 def may_link(x: str, y: str, percent: int) -> Column:
     """Whether sizes, places in a shared list and parity bitmaps allow a link; never wrongly false."""
     apart = f"({x}.n + {y}.n - 2 * ceil({percent} * ({x}.n + {y}.n) / {100 + percent}))"
@@ -276,6 +305,11 @@ def candidates(lists: DataFrame) -> DataFrame:
         F.expr("x.doc_id <> y.doc_id and x.reach >= y.n and y.reach >= x.n"))
 
 
+def stored_rows(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.parquet(folder)
+
+
 def link_components(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PERCENT, counted: int = COMMON_BYTES) -> DataFrame:
     """The component of each document in the graph of all similar pairs.
 
@@ -313,7 +347,8 @@ def link_components(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = P
     (stars.select(F.least("c.doc_id", "x.doc_id").alias("a"), F.greatest("c.doc_id", "x.doc_id").alias("b")).distinct()
      .write.parquet(f"{folder}/pairs"))
     pairs = spark.read.parquet(f"{folder}/pairs")
-    verified(pairs, docs, size, percent).union(light.distinct()).write.parquet(f"{folder}/links")
+    near = stored_rows(not_apart(pairs, stored, percent), f"{folder}/near_pairs")
+    verified(near, docs, size, percent).union(light.distinct()).write.parquet(f"{folder}/links")
     links = spark.read.parquet(f"{folder}/links")
 
     found = connected_components(links)
@@ -324,15 +359,15 @@ def link_components(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = P
     rest = (candidates(open_lists).where(F.expr("x.component <> y.component") & may_link("x", "y", percent))
             .select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b"))
             .distinct().join(pairs, ["a", "b"], "left_anti"))
-    rest.write.parquet(f"{folder}/more_pairs")
-    verified(spark.read.parquet(f"{folder}/more_pairs"), docs, size, percent).write.parquet(f"{folder}/more_links")
+    more_pairs = stored_rows(not_apart(rest, stored, percent), f"{folder}/more_pairs")
+    verified(more_pairs, docs, size, percent).write.parquet(f"{folder}/more_links")
     more = spark.read.parquet(f"{folder}/more_links")
     if not more.isEmpty():
         found = connected_components(links.union(more))
 
-    groups = (sets.select("doc_id").join(found, F.col("doc_id") == F.col("node"), "left")
-              .select("doc_id", F.coalesce("component", "doc_id").alias("component_id")))
-    firsts = stored.where("n_shingles > 0").groupBy("set_a", "set_b").agg(F.min("doc_id").alias("doc_id")).join(groups, "doc_id").drop("doc_id")
+    firsts = (stored.where("n_shingles > 0").groupBy("set_a", "set_b").agg(F.min("doc_id").alias("first"))
+              .join(found, F.col("first") == F.col("node"), "left")
+              .select("set_a", "set_b", F.coalesce("component", "first").alias("component_id")))
     return (stored.join(firsts, ["set_a", "set_b"], "left")
             .select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")))
 
