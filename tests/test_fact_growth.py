@@ -33,3 +33,11 @@ def test_the_product_is_formed_after_rows_have_moved(spark, tmp_path):
     assert stored.where("movie_id = 1").count() == stored.distinct().count() - 1 == 2 * 2 * 30 * 20 * 2
     assert [r[1:] for r in stored.select(FACT_KEYS).where("movie_id = 2").collect()] == [(None,) * 6]
     assert stored.select(FACT_KEYS).exceptAll(fact_table(inp)).isEmpty()
+
+
+def test_ids_are_not_collected_in_the_driver(spark):
+    rows = fact_table(inputs(spark, credits=30, titles=20))
+    rows.collect()
+    plan = rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    broadcast = [line for line in plan.splitlines() if "BroadcastHashJoin" in line]
+    assert "SortMergeJoin" in plan and len(broadcast) <= 1   # only the few films with very many credits
