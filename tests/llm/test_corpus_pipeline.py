@@ -1,8 +1,10 @@
 """The corpus pipeline and its stages on small invented documents."""
 
 import numpy as np
+import pyarrow as pa
 
 import corpus_pipeline as pipeline
+from starmart.llm.textbytes import blocks
 
 COLUMNS = "doc_id long, text string, lang string, source string"
 
@@ -65,3 +67,10 @@ def test_run_keeps_each_clean_text(spark, tmp_path):
 def test_run_on_an_empty_table(spark, tmp_path):
     source = stored(spark, tmp_path, [], "doc_id long, text string, lang string, source string")
     assert pipeline.run(spark, source).count() == 0
+
+
+def test_texts_of_a_batch_are_not_copied():
+    texts = pa.array(["one text", "", "another"], pa.large_string())
+    block = next(blocks(texts))
+    assert block.data.ctypes.data == texts.buffers()[2].address
+    assert next(blocks(pa.array(["a", None, "b"]))).data.tobytes() == b"ab"
