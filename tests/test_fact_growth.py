@@ -1,8 +1,13 @@
 """Building the fact table moves little more than its inputs, however many rows it gets."""
 
+from types import SimpleNamespace
+
+import pytest
 from pyspark.sql import functions as F
 
+from starmart.operators import reports
 from starmart.operators.warehouse import FACT_KEYS, FactInputs, fact_blocks, fact_rows, fact_table
+from starmart.schemas import VOTE_BUCKETS
 from starmart.sources.tables import publish_table
 
 
@@ -41,3 +46,20 @@ def test_ids_are_not_collected_in_the_driver(spark):
     plan = rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
     broadcast = [line for line in plan.splitlines() if "BroadcastHashJoin" in line]
     assert "SortMergeJoin" in plan and len(broadcast) <= 1   # only the few films with very many credits
+
+
+@pytest.mark.parametrize("report", [reports.votes_by_rating_star, reports.votes_by_sex_star])
+def test_reports_collect_no_films_or_titles_in_the_driver(spark, report):
+    def made(rows, columns):
+        return spark.createDataFrame(rows, columns)
+
+    votes = ["total_num_votes", *VOTE_BUCKETS, "males_allages_votes", "females_allages_votes"]
+    star = SimpleNamespace(
+        fact_table=made([(1, 7, 3), (1, 7, 3), (2, 7, 3)], "movie_id long, genre_id long, rating_id long"),
+        films=made([(1, 1990), (2, 1990)], "movie_id long, year int"), genres=made([(7, "Drama")], "genre_id long, genre string"),
+        ratings=made([(3, *[5] * len(votes))], ", ".join(["rating_id long", *[f"{v} long" for v in votes]])))
+    for grain, total in (("fact", 15), ("movie", 10)):
+        rows = report(star, grain)
+        assert [r.total_votes for r in rows.collect()] == [total] * 4
+        plan = rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+        assert plan.count("SortMergeJoin") == 2 and plan.count("BroadcastHashJoin") <= 1   # only genres
