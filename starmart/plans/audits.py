@@ -114,7 +114,7 @@ def ratings_upsert_latest(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def movie_crosswalk_relaxed(spark: SparkSession, source_dir: str) -> DataFrame:
     star, details_now, _ = linked_catalog(spark, source_dir)
-    return warehouse.movie_crosswalk_relaxed(star.films, details_now, star.crosswalk)
+    return warehouse.movie_crosswalk_relaxed(star.films, details_now)
 
 
 def costar_components(spark: SparkSession, source_dir: str) -> DataFrame:
