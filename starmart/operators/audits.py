@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.operators.skew import uncollected
 from starmart.schemas import SEGMENTS, segment_columns
 
 
@@ -17,7 +18,7 @@ def crosswalk_match_summary(movies: DataFrame, crosswalk: DataFrame) -> DataFram
     """How well films and titles link: matched, unmatched and multiply matched counts."""
     per_film = (crosswalk.groupBy("movie_id")
                 .agg(F.count_distinct("title_id").alias("_titles")))
-    films = movies.select("movie_id").join(per_film, "movie_id", "left") \
+    films = movies.select("movie_id").join(uncollected(per_film), "movie_id", "left") \
         .fillna(0, subset=["_titles"])
     per_title = (crosswalk.where(F.col("title_id").isNotNull())
                  .groupBy("title_id").agg(F.count_distinct("movie_id").alias("_films")))
@@ -52,11 +53,11 @@ def fact_fanout_profile(fact: DataFrame, films: DataFrame, branches: dict[str, D
                         top: int = 100) -> DataFrame:
     """The films with the most fact rows and the branch sizes that multiply into them."""
     out = films.select("movie_id").join(
-        fact.groupBy("movie_id").agg(F.count(F.lit(1)).alias("fact_rows")), "movie_id")
+        uncollected(fact.groupBy("movie_id").agg(F.count(F.lit(1)).alias("fact_rows"))), "movie_id")
     for col, name in (("n_directors", "directors"), ("n_roles", "cast"), ("n_genres", "genres"),
                       ("n_titles", "titles")):
         sizes = branches[name].groupBy("movie_id").agg(F.count(F.lit(1)).alias(col))
-        out = out.join(sizes, "movie_id", "left").withColumn(
+        out = out.join(uncollected(sizes), "movie_id", "left").withColumn(
             col, F.coalesce(F.col(col), F.lit(1)).cast("long"))
     return (out.orderBy(F.col("fact_rows").desc(), F.col("movie_id").asc()).limit(top)
             .select("movie_id", F.col("fact_rows").cast("long"), "n_directors", "n_roles",
@@ -82,21 +83,25 @@ def genre_cooccurrence(movies_genres: DataFrame) -> DataFrame:
 
 def demographic_vote_profile(films: DataFrame, movies_genres: DataFrame, crosswalk: DataFrame,
                              ratings_now: DataFrame) -> DataFrame:
-    """Per genre and audience segment: total votes and the vote-weighted average score."""
+    """Per genre and audience segment: total votes and the vote-weighted average score.
+
+    A title that many films of a genre link to meets its ratings once and counts as many times.
+    """
     cols = [c for s in SEGMENTS for c in segment_columns(s)]
-    rows = (films.select("movie_id").join(movies_genres.select("movie_id", "genre"), "movie_id")
-            .join(crosswalk.where(F.col("title_id").isNotNull()), "movie_id")
+    rows = (films.select("movie_id").join(uncollected(movies_genres.select("movie_id", "genre")), "movie_id")
+            .join(uncollected(crosswalk.where(F.col("title_id").isNotNull())), "movie_id")
             .select("movie_id", "genre", "title_id").distinct()
-            .join(ratings_now.select("title_id", *cols), "title_id"))
+            .groupBy("genre", "title_id").agg(F.count(F.lit(1)).alias("_films"))
+            .join(uncollected(ratings_now.select("title_id", *cols)), "title_id"))
     segs = F.array(*[F.struct(F.lit(s).alias("segment"),
                               F.col(segment_columns(s)[0]).cast("double").alias("avg"),
                               F.col(segment_columns(s)[1]).alias("votes")) for s in SEGMENTS])
-    long = rows.select("genre", F.inline(segs))
+    long = rows.select("genre", "_films", F.inline(segs)).withColumn("_votes", F.col("votes") * F.col("_films"))
     both = F.col("avg").isNotNull() & F.col("votes").isNotNull()
-    weight = F.sum(F.when(both, F.col("votes")))
+    weight = F.sum(F.when(both, F.col("_votes")))
     return (long.groupBy("genre", "segment")
-            .agg(F.sum("votes").cast("long").alias("votes"),
-                 (F.sum(F.when(both, F.col("avg") * F.col("votes")))
+            .agg(F.sum("_votes").cast("long").alias("votes"),
+                 (F.sum(F.when(both, F.col("avg") * F.col("_votes")))
                   / F.when(weight != 0, weight)).alias("avg_vote"))
             .orderBy("genre", "segment"))
 

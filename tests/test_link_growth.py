@@ -29,3 +29,13 @@ def test_names_tell_which_relaxed_pairs_are_exact(namesakes):
     assert sorted(got.collect()) == sorted(given.select(got.columns).collect())
     assert got.where("exact").count() == 400 and got.where("not exact").count() == 20
     assert operators(got, "SortMergeJoin") == 1 and operators(got, "BroadcastHashJoin") == 0
+
+
+def test_shared_titles_meet_their_ratings_once(spark, namesakes):
+    films, titles = namesakes
+    genres = films.select("movie_id", F.lit("Drama").alias("genre"))
+    measures = [F.lit(7.5 if c == segment_columns(s)[0] else 3).alias(c) for s in SEGMENTS for c in segment_columns(s)]
+    profile = audits.demographic_vote_profile(films, genres.union(genres), movie_crosswalk(films, titles), titles.select("title_id", *measures))
+    assert {(r.votes, r.avg_vote) for r in profile.collect()} == {(1200, 7.5)}
+    plan = profile._jdf.queryExecution().optimizedPlan().toString()
+    assert "_films" in plan.split("Generate inline")[1]
