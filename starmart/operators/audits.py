@@ -143,19 +143,22 @@ def namesake_directors_audit(directors: DataFrame, profiles: DataFrame) -> DataF
     return per.where((F.col("directors") >= 2) | (F.col("profiles") >= 2))
 
 
-def crosswalk_review(films: DataFrame, details_now: DataFrame, crosswalk: DataFrame,
-                     relaxed: DataFrame) -> DataFrame:
+def unmatched_films(films: DataFrame, crosswalk: DataFrame) -> DataFrame:
+    """Films that the crosswalk links to no title."""
+    ids = crosswalk.groupBy("movie_id").agg(F.count("title_id").alias("_n")).where(F.col("_n") == 0).select("movie_id")
+    return films.join(uncollected(ids), "movie_id", "left_semi")
+
+
+def crosswalk_review(unmatched: DataFrame, details_now: DataFrame, relaxed: DataFrame) -> DataFrame:
     """Films without a strict title match that the relaxed match links, for manual review.
 
     Each row pairs an unmatched film with a candidate title and says how far apart the
     two are: ``year_gap`` and whether the names differ only in case (``same_lower``).
+    ``relaxed`` needs the matches of these films only; those of all films are many more.
     """
-    unmatched = (crosswalk.groupBy("movie_id")
-                 .agg(F.count("title_id").alias("_n")).where(F.col("_n") == 0).select("movie_id"))
-    candidates = relaxed.where(~F.col("exact")).join(unmatched, "movie_id", "left_semi")
-    return (candidates
-            .join(films.select("movie_id", "name", "year"), "movie_id")
-            .join(details_now.select("title_id", "original_title", "date_published"), "title_id")
+    return (relaxed.where(~F.col("exact"))
+            .join(uncollected(unmatched.select("movie_id", "name", "year")), "movie_id")
+            .join(uncollected(details_now.select("title_id", "original_title", "date_published")), "title_id")
             .select("movie_id", "name", "year", "title_id", "original_title", "date_published",
                     "year_gap",
                     (F.lower("name") == F.lower("original_title")).alias("same_lower"))

@@ -154,8 +154,8 @@ def company_variant_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
 def crosswalk_review(spark: SparkSession, source_dir: str) -> DataFrame:
     """Films the strict crosswalk leaves unmatched, with the titles the relaxed match offers."""
     star, details_now, _ = linked_catalog(spark, source_dir)
-    relaxed = warehouse.movie_crosswalk_relaxed(star.films, details_now, star.crosswalk)
-    return audits.crosswalk_review(star.films, details_now, star.crosswalk, relaxed)
+    unmatched = audits.unmatched_films(star.films, star.crosswalk)
+    return audits.crosswalk_review(unmatched, details_now, warehouse.movie_crosswalk_relaxed(unmatched, details_now))
 
 
 def crosswalk_one_to_one(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -31,6 +31,14 @@ def test_names_tell_which_relaxed_pairs_are_exact(namesakes):
     assert operators(got, "SortMergeJoin") == 1 and operators(got, "BroadcastHashJoin") == 0
 
 
+def test_review_matches_only_films_without_a_title(namesakes):
+    films, titles = namesakes
+    unmatched = audits.unmatched_films(films, movie_crosswalk(films, titles))
+    assert sorted(r.movie_id for r in unmatched.collect()) == [20, 21]
+    got = audits.crosswalk_review(unmatched, titles, movie_crosswalk_relaxed(unmatched, titles))
+    assert {(r.movie_id, r.same_lower) for r in got.collect()} == {(20, False)} and got.count() == 20
+
+
 def test_shared_titles_meet_their_ratings_once(spark, namesakes):
     films, titles = namesakes
     genres = films.select("movie_id", F.lit("Drama").alias("genre"))
