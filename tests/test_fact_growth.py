@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart.operators import reports
-from starmart.operators.warehouse import FACT_KEYS, FactInputs, fact_blocks, fact_rows, fact_table
+from starmart.operators.warehouse import FACT_KEYS, FactInputs, fact_blocks, fact_rows, fact_table, inputs_of
 from starmart.schemas import VOTE_BUCKETS
 from starmart.sources.tables import publish_table
 
@@ -63,3 +63,11 @@ def test_reports_collect_no_films_or_titles_in_the_driver(spark, report):
         assert [r.total_votes for r in rows.collect()] == [total] * 4
         plan = rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
         assert plan.count("SortMergeJoin") == 2 and plan.count("BroadcastHashJoin") <= 1   # only genres
+
+
+def test_changed_films_are_not_collected_to_find_their_rows(spark):
+    inp = inputs(spark, credits=30, titles=20)
+    few = inputs_of(inp, inp.films.where("movie_id = 2"))
+    assert few.roles.count() == 0 and few.films.count() == 1
+    few.roles.collect()
+    assert "BroadcastHashJoin" not in few.roles._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
