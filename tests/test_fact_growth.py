@@ -1,12 +1,13 @@
 """Building the fact table moves little more than its inputs, however many rows it gets."""
 
+from dataclasses import replace
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from starmart.operators import reports
-from starmart.operators.warehouse import FACT_KEYS, FactInputs, fact_blocks, fact_rows, fact_table, inputs_of
+from starmart.operators.warehouse import FACT_KEYS, FactInputs, dim_roles, fact_blocks, fact_rows, fact_table, inputs_of, with_known_actors
 from starmart.schemas import VOTE_BUCKETS
 from starmart.sources.tables import publish_table
 
@@ -71,3 +72,24 @@ def test_changed_films_are_not_collected_to_find_their_rows(spark):
     assert few.roles.count() == 0 and few.films.count() == 1
     few.roles.collect()
     assert "BroadcastHashJoin" not in few.roles._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def test_credits_are_not_shuffled_to_find_their_actors(spark):
+    inp = inputs(spark, credits=30, titles=2)
+    fewer = replace(inp, actors=inp.actors.where("actor_id <> 7"))
+    known = with_known_actors(fewer)
+    assert known.actors is None and known.roles.count() == 29
+    blocks = fact_blocks(known)
+    blocks.collect()
+    assert "hashpartitioning(actor_id" not in blocks._jdf.queryExecution().executedPlan().toString()
+    assert fact_table(known).exceptAll(fact_table(fewer)).isEmpty() and fact_table(known).count() == fact_table(fewer).count()
+    assert with_known_actors(fewer, most=0) is fewer
+
+
+def test_credit_ids_are_kept_whatever_they_are(spark):
+    """Ids that follow from actor and film travel as NULL, others as they are."""
+    inp = inputs(spark, credits=2, titles=1)
+    roles = dim_roles(spark.createDataFrame([(0, 1), (0, 1), (1, 1)], "actor_id long, movie_id long"))
+    for given in (roles, inp.roles):
+        found = fact_table(replace(inp, roles=given)).where("role_id is not null").select("role_id", "actor_id", "movie_id").distinct()
+        assert sorted(found.collect()) == sorted(given.select("role_id", "actor_id", "movie_id").collect())
