@@ -1,14 +1,15 @@
 """A refreshed warehouse equals a full load, writes only what changed, and survives a stop at any step."""
 
 import threading
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
 
 from starmart.operators import refresh
 from starmart.operators.load import read_star, warehouse_load
-from starmart.operators.validation import table_checksum
-from starmart.operators.warehouse import Star
+from starmart.operators.validation import table_changes, table_checksum
+from starmart.operators.warehouse import FACT_KEYS, Star
 from starmart.sources import tables
 from starmart.sources.tables import load_sources, publish_table
 
@@ -88,3 +89,18 @@ def test_readers_always_find_a_published_table(spark, tmp_path, parts):
     assert seen and set(counts) == {10} and len(counts) >= seen
     assert publish_table(rows.where("part = 1"), name, str(tmp_path), parts).count() == 3
     assert publish_table(rows.select("part", "id"), name, str(tmp_path)).columns == ["part", "id"]
+
+
+def test_changes_are_counted_without_moving_fact_rows(spark):
+    """Each film: (directors, genres, cast, titles), where a director or genre can be repeated."""
+    before = {1: ([5, 5, 6], [8, 9], [1, 2, 3], [1, 2]), 2: ([None], [8], [None], [None]), 3: ([5], [8], [4], [3])}
+    after = {1: ([5, 6, 7], [8, 8], [2, 3, 4], [2, 3, 4]), 2: ([None], [8], [None], [None]), 4: ([5], [None], [4], [3])}
+
+    def rows(films):
+        made = [(film, title, genre, director, actor, actor, title) for film, lists in films.items()
+                for director, genre, actor, title in product(*lists)]
+        return spark.createDataFrame(made, ", ".join(f"{key} long" for key in FACT_KEYS))
+
+    found = refresh.fact_changes(rows(before), rows(after))
+    expected = table_changes(rows(before), rows(after), "").first()
+    assert tuple(found.first()) == (expected.rows_before, expected.rows_after, expected.rows_kept)
