@@ -104,3 +104,15 @@ def test_changes_are_counted_without_moving_fact_rows(spark):
     found = refresh.fact_changes(rows(before), rows(after))
     expected = table_changes(rows(before), rows(after), "").first()
     assert tuple(found.first()) == (expected.rows_before, expected.rows_after, expected.rows_kept)
+
+
+def test_few_changed_films_are_collected_at_once(spark, states, tmp_path):
+    assert refresh.batches({0: 3, 1: 4, 2: 9, 3: 1}, 8) == [[0, 1], [2], [3]]
+    before, after = states
+    warehouse_load(spark, before, "slices", str(tmp_path), films_per_group=30)
+    whole = refresh.replace_film_rows
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(refresh, "replace_film_rows", lambda *args: whole(*args, most=2))
+        report = {r.table_name: r for r in refresh.refresh_warehouse(spark, after, "slices", str(tmp_path)).collect()}
+    _, fresh = warehouse_load(spark, after, "fresh_slices", str(tmp_path))
+    assert contents(read_star(spark, "slices")) == contents(fresh) and report["fact_table"].rows_added > 0
